@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -106,6 +105,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
 
+# SQL fragments used by the reference queries kept next to the jobs (DuckDB dialect).
+POLLED_SQL_LIST = "('individual', 'individual_course_or_training', 'individual_education', 'individual_experience', 'user_tag')"
+ACCOUNT_KEY_SQL = ("CASE WHEN source = 'user_tag' THEN account_id WHEN source = 'account' THEN id "
+                   "WHEN source IN ('individual', 'individual_course_or_training', 'individual_education', "
+                   "'individual_experience', 'account_type') THEN accountId END")
 
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in ("1", "true", "yes")
+
+def sources_values_sql(sources) -> str:
+    """``(VALUES ('a'), ('b')) AS p(source)`` for the given source names."""
+    return "(VALUES " + ", ".join(f"('{s}')" for s in sources) + ") AS p(source)"
+
+
+def saved_cursors_sql(sources=POLLED_SOURCES) -> str:
+    """A ``cur`` CTE: each source's saved version (0 when unsaved) and batch id."""
+    return f"""cur AS (
+  SELECT p.source, coalesce(v.version, 0) AS version, v.batch_id
+  FROM {sources_values_sql(sources)} LEFT JOIN (
+    SELECT f.source, max(f.version) AS version, f.batch_id
+    FROM feed_cursor f
+    JOIN (SELECT source, max(batch_id) AS b FROM feed_cursor GROUP BY source) l
+      ON f.source = l.source AND f.batch_id = l.b
+    GROUP BY f.source, f.batch_id) v ON v.source = p.source)"""
+
+
+POLLED_SQL_VALUES = sources_values_sql(POLLED_SOURCES)
+SAVED_CURSORS_SQL = saved_cursors_sql(POLLED_SOURCES)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nestflow.config import KNOWN_SOURCES, POLLED_SOURCES, ROW_KEY_COLUMN, new_run_folder
+from nestflow.config import (ACCOUNT_KEY_SQL, KNOWN_SOURCES, POLLED_SOURCES, POLLED_SQL_LIST, ROW_KEY_COLUMN,
+                             new_run_folder)
 from nestflow.functions.keys import account_key, key_by_source
 from nestflow.sources.change_log import keyed_changes
 from nestflow.sources.tables import TableSet
@@ -168,3 +169,68 @@ def change_feed_validation(spark: SparkSession, root: str, folder: str | None =
         "source", F.lit("duplicate").alias("reason"), (F.col("_copies") - 1).alias("n"))
     return (parts.unionByName(dups).groupBy("source", "reason")
             .agg(F.sum("n").cast("bigint").alias("row_count")))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+FEED_HEADS_SQL = """SELECT source, max(_commit_version) AS head_version, count(DISTINCT _commit_version) AS commits,
+       count(*) AS change_rows, max(_commit_timestamp) AS last_commit_at
+FROM change_feed GROUP BY source"""
+
+COMMIT_STATS_SQL = f"""SELECT source, _commit_version, count(*) AS rows,
+       count(*) FILTER (WHERE _change_type = 'insert') AS inserts,
+       count(*) FILTER (WHERE _change_type = 'delete') AS deletes,
+       count(*) FILTER (WHERE _change_type = 'update_postimage') AS updates,
+       count(DISTINCT {ACCOUNT_KEY_SQL}) AS distinct_keys,
+       min(_commit_timestamp) AS commit_at
+FROM change_feed GROUP BY source, _commit_version"""
+
+OUT_OF_ORDER_COMMITS_SQL = """WITH c AS (
+  SELECT source, _commit_version, min(_commit_timestamp) AS commit_at FROM change_feed GROUP BY source, _commit_version),
+w AS (SELECT *, max(commit_at) OVER (PARTITION BY source ORDER BY _commit_version
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_earlier_at FROM c)
+SELECT source, _commit_version, commit_at, max_earlier_at FROM w WHERE commit_at < max_earlier_at"""
+
+MOVED_CHILD_ROWS_SQL = """WITH r AS (
+  SELECT * FROM change_feed
+  WHERE source IN ('individual_course_or_training', 'individual_education', 'individual_experience')
+    AND id IS NOT NULL AND accountId IS NOT NULL)
+SELECT DISTINCT a.source, a._commit_version, a.id, a.accountId AS from_account, b.accountId AS to_account
+FROM r a JOIN r b ON a.source = b.source AND a._commit_version = b._commit_version AND a.id = b.id
+WHERE a._change_type = 'update_preimage' AND b._change_type = 'update_postimage' AND a.accountId <> b.accountId"""
+
+TOP_CHANGED_ACCOUNTS_SQL = f"""WITH k AS (
+  SELECT {ACCOUNT_KEY_SQL} AS account_id FROM change_feed WHERE source IN {POLLED_SQL_LIST}),
+c AS (SELECT account_id, count(*) AS change_rows FROM k WHERE account_id IS NOT NULL GROUP BY account_id)
+SELECT CAST(row_number() OVER (ORDER BY change_rows DESC, account_id) AS INTEGER) AS rank, account_id, change_rows
+FROM c ORDER BY change_rows DESC, account_id LIMIT 10"""
+
+CHANGED_ACCOUNTS_SQL = f"""WITH k AS (
+  SELECT source, {ACCOUNT_KEY_SQL} AS account_id FROM change_feed
+  WHERE source IN {POLLED_SQL_LIST} AND _commit_version BETWEEN 3 AND 5)
+SELECT account_id, list_sort(list(DISTINCT source)) AS sources, count(*) AS change_rows,
+       account_id IN (SELECT id FROM account WHERE id IS NOT NULL) AS has_account
+FROM k WHERE account_id IS NOT NULL GROUP BY account_id"""
+
+UNPUBLISHED_CHANGED_KEYS_SQL = f"""WITH k AS (
+  SELECT source, {ACCOUNT_KEY_SQL} AS account_id FROM change_feed WHERE source IN {POLLED_SQL_LIST})
+SELECT account_id, list_sort(list(DISTINCT source)) AS sources, count(*) AS change_rows
+FROM k WHERE account_id IS NOT NULL AND account_id NOT IN (SELECT id FROM account WHERE id IS NOT NULL)
+GROUP BY account_id"""
+
+CHANGE_FEED_VALIDATION_SQL = """WITH g AS (SELECT *, count(*) AS n FROM change_feed GROUP BY ALL),
+r AS (
+  SELECT source, n,
+         CASE WHEN source NOT IN ('individual', 'individual_course_or_training', 'individual_education',
+                                  'individual_experience', 'user_tag', 'account', 'account_type', 'companies', 'tags')
+                THEN 'unknown_source'
+              WHEN _commit_version < 1 THEN 'bad_version'
+              WHEN (CASE WHEN source = 'user_tag' THEN account_id
+                         WHEN source IN ('account', 'companies', 'tags') THEN id ELSE accountId END) IS NULL
+                THEN 'null_key' END AS reason
+  FROM g),
+parts AS (
+  SELECT source, coalesce(reason, 'valid') AS reason, CASE WHEN reason IS NULL THEN 1 ELSE n END AS n FROM r
+  UNION ALL
+  SELECT source, 'duplicate', n - 1 FROM r WHERE reason IS NULL AND n > 1)
+SELECT source, reason, sum(n) AS row_count FROM parts GROUP BY source, reason"""

@@ -99,3 +99,35 @@ def join_tags(spark: SparkSession, root: str) -> DataFrame:
     return (a.join(u, a["account_id"] == u["_u_acc"], "left")
             .join(g, F.col("tag_id") == g["_g_id"], "left")
             .select("account_id", "tag_id", "tagName", "deleted_at", "tag_operationType"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+JOIN_ACCOUNT_INFO_SQL = """SELECT a.id AS account_id, a.status, a.operationType, t.type, i.firstName, i.lastName,
+       i.primaryProfessionId, p.name AS professionName
+FROM account a LEFT JOIN account_type t ON t.accountId = a.id LEFT JOIN individual i ON i.accountId = a.id
+LEFT JOIN professions p ON p.id = i.primaryProfessionId"""
+
+JOIN_COURSES_SQL = """SELECT a.id AS account_id, c.id, c.courseId, c.operationType, k.name AS courseName,
+       k.status AS courseStatus, k.operationType AS course_OperationType
+FROM account a LEFT JOIN individual i ON i.accountId = a.id
+LEFT JOIN individual_course_or_training c ON c.accountId = i.accountId
+LEFT JOIN (SELECT * FROM lookups WHERE lookup = 'courses') k ON k.id = c.courseId"""
+
+JOIN_EDUCATION_SQL = """SELECT a.id AS account_id, e.id, e.degreeId, e.universityId, e.operationType,
+       d.name AS degreeName, d.status AS degreeStatus, u.name AS universityName, u.status AS universityStatus
+FROM account a LEFT JOIN individual i ON i.accountId = a.id
+LEFT JOIN individual_education e ON e.accountId = i.accountId
+LEFT JOIN (SELECT * FROM lookups WHERE lookup = 'degrees') d ON d.id = e.degreeId
+LEFT JOIN (SELECT * FROM lookups WHERE lookup = 'universities') u ON u.id = e.universityId"""
+
+JOIN_EXPERIENCE_SQL = """SELECT a.id AS account_id, x.id, x.companyId, x.employmentTypeId, x.positionId, x.operationType,
+       c.name AS companyName, e.name AS employeeTypeName, p.name AS positionName
+FROM account a LEFT JOIN individual i ON i.accountId = a.id
+LEFT JOIN individual_experience x ON x.accountId = i.accountId
+LEFT JOIN (SELECT * FROM lookups WHERE lookup = 'companies') c ON c.id = x.companyId
+LEFT JOIN (SELECT * FROM lookups WHERE lookup = 'employee_types') e ON e.id = x.employmentTypeId
+LEFT JOIN (SELECT * FROM lookups WHERE lookup = 'positions') p ON p.id = x.positionId"""
+
+JOIN_TAGS_SQL = """SELECT a.id AS account_id, u.tag_id, g.name AS tagName, g.deleted_at, g.operationType AS tag_operationType
+FROM account a LEFT JOIN user_tag u ON u.account_id = a.id LEFT JOIN tags g ON g.id = u.tag_id"""

@@ -180,3 +180,83 @@ def referenced_lookups(spark: SparkSession, root: str) -> DataFrame:
     rows = named_rows(tables)
     return (rows.join(refs, (rows["lookup"] == refs["_kind"]) & (rows["id"] == refs["_ref"]), "left_semi")
             .select("lookup", "id", "name").distinct())
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_TARGETS_SQL = """targets AS (
+  SELECT DISTINCT kind, id FROM (
+    SELECT 'account' AS kind, id FROM account UNION ALL
+    SELECT 'professions', id FROM professions UNION ALL
+    SELECT 'tags', id FROM tags UNION ALL
+    SELECT lookup, id FROM lookups) WHERE id IS NOT NULL)"""
+
+DANGLING_REFERENCE_REPORT_SQL = "WITH " + _TARGETS_SQL + """,
+v AS (""" + "\n  UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, '{k}' AS kind, {c} AS value FROM {t}"
+    for t, c, k in FOREIGN_KEYS) + """)
+SELECT table_name, column_name, count(*) AS total_rows, count(*) FILTER (WHERE value IS NULL) AS null_rows,
+       count(*) FILTER (WHERE value IS NOT NULL AND t.id IS NULL) AS dangling_rows,
+       count(DISTINCT value) FILTER (WHERE value IS NOT NULL AND t.id IS NULL) AS dangling_values
+FROM v LEFT JOIN targets t ON t.kind = v.kind AND t.id = v.value
+GROUP BY table_name, column_name"""
+
+SOFT_DELETED_ROWS_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, count(*) AS total_rows,
+       count(*) FILTER (WHERE operationType = 'delete') AS delete_rows,
+       count(*) FILTER (WHERE operationType IS NULL) AS null_op_rows,
+       {"count(*) FILTER (WHERE deleted_at IS NOT NULL)" if t == "tags" else "CAST(NULL AS BIGINT)"} AS deleted_at_rows
+FROM {t}""" for t in ("account", "individual_course_or_training", "individual_education", "individual_experience",
+                      "tags", "lookups"))
+
+TAG_USAGE_SQL = """SELECT u.tag_id,
+       count(DISTINCT u.account_id) FILTER (WHERE u.account_id IN (SELECT id FROM account WHERE id IS NOT NULL))
+         AS accounts,
+       count(*) AS links,
+       max(g.id) IS NOT NULL AS known,
+       CASE WHEN max(g.id) IS NOT NULL THEN bool_or(g.deleted_at IS NOT NULL) END AS deleted
+FROM user_tag u LEFT JOIN tags g ON g.id = u.tag_id
+WHERE u.tag_id IS NOT NULL GROUP BY u.tag_id"""
+
+HIDDEN_CHILD_ROWS_SQL = """WITH c AS (
+  SELECT accountId, 'courses' AS kind FROM individual_course_or_training UNION ALL
+  SELECT accountId, 'educations' FROM individual_education UNION ALL
+  SELECT accountId, 'experiences' FROM individual_experience)
+SELECT accountId AS account_id, count(*) FILTER (WHERE kind = 'courses') AS courses,
+       count(*) FILTER (WHERE kind = 'educations') AS educations,
+       count(*) FILTER (WHERE kind = 'experiences') AS experiences
+FROM c
+WHERE accountId IN (SELECT id FROM account)
+  AND accountId NOT IN (SELECT accountId FROM individual WHERE accountId IS NOT NULL)
+GROUP BY accountId"""
+
+REFERENCED_LOOKUPS_SQL = """WITH named AS (
+  SELECT lookup, id, name FROM lookups UNION ALL
+  SELECT 'professions', id, name FROM professions UNION ALL
+  SELECT 'tags', id, name FROM tags),
+refs AS (""" + "\n  UNION ALL ".join(
+    f"SELECT '{k}' AS kind, {c} AS ref FROM {t}" for k, t, c in LOOKUP_REFERENCES) + """)
+SELECT DISTINCT n.lookup, n.id, n.name FROM named n
+WHERE EXISTS (SELECT 1 FROM refs WHERE refs.kind = n.lookup AND refs.ref = n.id)"""
+
+LOOKUP_NAME_VARIANTS_SQL = """WITH named AS (
+  SELECT lookup, id, name FROM lookups UNION ALL
+  SELECT 'professions', id, name FROM professions UNION ALL
+  SELECT 'tags', id, name FROM tags),
+n AS (SELECT lookup, id, name, lower(regexp_replace(name, '^\\s+|\\s+$', '', 'g')) AS normalized
+      FROM named WHERE name IS NOT NULL)
+SELECT lookup, normalized, list_sort(list(DISTINCT name)) AS names, count(DISTINCT id) AS ids
+FROM n GROUP BY lookup, normalized HAVING count(DISTINCT name) >= 2"""
+
+
+def _duplicate_sql(name: str, first: str) -> str:
+    return f"""SELECT '{name}' AS table_name, sum(n) AS total_rows, count(*) AS distinct_rows,
+       count(DISTINCT "{first}") AS distinct_first, coalesce(sum(n) FILTER (WHERE "{first}" IS NULL), 0) AS null_first
+FROM (SELECT *, count(*) AS n FROM {name} GROUP BY ALL)"""
+
+
+_FIRST_COLUMNS = {"account": "id", "account_type": "accountId", "individual": "accountId",
+                  "individual_course_or_training": "id", "individual_education": "id",
+                  "individual_experience": "id", "user_tag": "account_id", "professions": "id", "tags": "id",
+                  "lookups": "id", "change_feed": "source", "feed_cursor": "batch_id"}
+DUPLICATE_ROWS_REPORT_SQL = "\nUNION ALL\n".join(_duplicate_sql(t, _FIRST_COLUMNS[t]) for t in REPORTED_TABLES)

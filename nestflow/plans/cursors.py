@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from nestflow.config import POLLED_SOURCES, new_run_folder
+from nestflow.config import (POLLED_SOURCES, POLLED_SQL_LIST, POLLED_SQL_VALUES, SAVED_CURSORS_SQL,
+                             new_run_folder)
 from nestflow.sources.cursors import CursorLog, positions
 from nestflow.sources.tables import TableSet
 
@@ -70,7 +71,7 @@ def feed_lag_report(spark: SparkSession, root: str) -> DataFrame:
                     F.max("_commit_timestamp").alias("_last_at")))
     out = pos.join(per_feed, "source", "left")
     head = F.coalesce("head", F.lit(0))
-    lag = F.col("_last_at").cast("double") - F.col("_seen_at").cast("double")
+    lag = (F.unix_micros("_last_at") - F.unix_micros("_seen_at")) / F.lit(1_000_000.0)
     return out.select("source", F.col("version").alias("cursor"), head.cast("bigint").alias("head"),
                       (head - F.col("version")).cast("bigint").alias("versions_behind"),
                       F.coalesce("rows_behind", F.lit(0)).cast("bigint").alias("rows_behind"),
@@ -107,3 +108,51 @@ def cursor_history_check(spark: SparkSession, root: str) -> DataFrame:
                       (z("_span") - z("batches")).alias("skipped_batches"),
                       z("backward_moves").alias("backward_moves"), z("duplicate_rows").alias("duplicate_rows"),
                       F.col("last_version").cast("bigint"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+CHECKPOINT_READ_SQL = f"""WITH {SAVED_CURSORS_SQL}
+SELECT source, version, batch_id FROM cur"""
+
+CURSOR_ADVANCE_SQL = f"""WITH {SAVED_CURSORS_SQL},
+agg AS (
+  SELECT c.source,
+         count(*) FILTER (WHERE f._commit_version > c.version AND f._commit_version <= c.version + 3) AS rows_read,
+         max(f._commit_version) FILTER (WHERE f._commit_version > c.version AND f._commit_version <= c.version + 3)
+           AS max_version_read,
+         max(f._commit_version) AS head
+  FROM cur c JOIN change_feed f ON f.source = c.source GROUP BY c.source)
+SELECT c.source, c.version AS cursor_before, coalesce(a.rows_read, 0) AS rows_read, a.max_version_read,
+       coalesce(a.head, 0) AS head,
+       least(coalesce(a.max_version_read, least(c.version + 1, coalesce(a.head, 0))), coalesce(a.head, 0))
+         AS cursor_after
+FROM cur c LEFT JOIN agg a ON a.source = c.source"""
+
+FEED_LAG_REPORT_SQL = f"""WITH {SAVED_CURSORS_SQL},
+agg AS (
+  SELECT c.source, max(f._commit_version) AS head,
+         count(*) FILTER (WHERE f._commit_version > c.version) AS rows_behind,
+         max(f._commit_timestamp) FILTER (WHERE f._commit_version <= c.version) AS seen_at,
+         max(f._commit_timestamp) AS last_at
+  FROM cur c JOIN change_feed f ON f.source = c.source GROUP BY c.source)
+SELECT c.source, c.version AS cursor, coalesce(a.head, 0) AS head, coalesce(a.head, 0) - c.version AS versions_behind,
+       coalesce(a.rows_behind, 0) AS rows_behind,
+       (epoch_us(a.last_at) - epoch_us(a.seen_at)) / 1000000.0 AS lag_seconds
+FROM cur c LEFT JOIN agg a ON a.source = c.source"""
+
+CURSOR_HISTORY_CHECK_SQL = f"""WITH d AS (
+  SELECT DISTINCT batch_id, source, version, committed_at FROM feed_cursor WHERE source IN {POLLED_SQL_LIST}),
+pb AS (SELECT source, batch_id, max(version) AS v FROM d GROUP BY source, batch_id),
+mv AS (SELECT source, batch_id, v, lag(v) OVER (PARTITION BY source ORDER BY batch_id) AS prev FROM pb),
+s AS (SELECT source, count(*) AS batches, min(batch_id) AS first_batch,
+             count(*) FILTER (WHERE v < prev) AS backward_moves, arg_max(v, batch_id) AS last_version
+      FROM mv GROUP BY source),
+allb AS (SELECT DISTINCT batch_id FROM feed_cursor),
+span AS (SELECT s.source, count(*) AS n FROM s JOIN allb ON allb.batch_id >= s.first_batch GROUP BY s.source),
+dup AS (SELECT source, count(*) - (SELECT count(*) FROM d WHERE d.source = f.source) AS n
+        FROM feed_cursor f WHERE source IN {POLLED_SQL_LIST} GROUP BY source)
+SELECT p.source, coalesce(s.batches, 0) AS batches, coalesce(span.n, 0) - coalesce(s.batches, 0) AS skipped_batches,
+       coalesce(s.backward_moves, 0) AS backward_moves, coalesce(dup.n, 0) AS duplicate_rows, s.last_version
+FROM {POLLED_SQL_VALUES} LEFT JOIN s ON s.source = p.source LEFT JOIN span ON span.source = p.source
+LEFT JOIN dup ON dup.source = p.source"""

@@ -178,3 +178,104 @@ def lookup_reverse_index(spark: SparkSession, root: str) -> DataFrame:
     tables = TableSet(spark, root)
     shown = shown_lookup_ids(tables, small_dimensions(tables))
     return shown.groupBy("lookup", "id").agg(F.count(F.lit(1)).cast("bigint").alias("accounts"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+#
+# The reference SQL builds each message as text: an element is a JSON object of its non-null
+# fields, elements are the distinct field tuples of a branch in ascending field order with nulls
+# first, and an absent branch is [{}].
+
+_BRANCH_SQL = {
+    "account_info": """SELECT DISTINCT a.id AS owner, a.id AS f1, a.status AS f2, i.firstName AS f3, i.lastName AS f4,
+         t.type AS f5, p.name AS f6, a.operationType AS f7
+  FROM account a LEFT JOIN account_type t ON t.accountId = a.id LEFT JOIN individual i ON i.accountId = a.id
+  LEFT JOIN professions p ON p.id = i.primaryProfessionId""",
+    "tags": """SELECT DISTINCT u.account_id AS owner, g.id AS f1, g.name AS f2, g.deleted_at AS f3, g.operationType AS f4
+  FROM user_tag u LEFT JOIN tags g ON g.id = u.tag_id WHERE u.account_id IS NOT NULL""",
+    "individual_course_or_training": """SELECT DISTINCT c.accountId AS owner, c.id AS f1, c.accountId AS f2, c.courseId AS f3,
+         k.name AS f4, k.status AS f5, k.operationType AS f6, c.operationType AS f7
+  FROM individual_course_or_training c
+  LEFT JOIN (SELECT * FROM lookups WHERE lookup = 'courses') k ON k.id = c.courseId
+  WHERE c.accountId IN (SELECT accountId FROM individual)""",
+    "individual_education": """SELECT DISTINCT e.accountId AS owner, e.id AS f1, e.accountId AS f2, e.degreeId AS f3,
+         d.name AS f4, d.status AS f5, d.operationType AS f6, e.universityId AS f7, u.name AS f8, u.status AS f9,
+         u.operationType AS f10, e.operationType AS f11
+  FROM individual_education e
+  LEFT JOIN (SELECT * FROM lookups WHERE lookup = 'degrees') d ON d.id = e.degreeId
+  LEFT JOIN (SELECT * FROM lookups WHERE lookup = 'universities') u ON u.id = e.universityId
+  WHERE e.accountId IN (SELECT accountId FROM individual)""",
+    "individual_experience": """SELECT DISTINCT x.accountId AS owner, x.id AS f1, x.accountId AS f2, x.companyId AS f3,
+         c.name AS f4, c.status AS f5, c.operationType AS f6, x.employmentTypeId AS f7, e.name AS f8, e.status AS f9,
+         e.operationType AS f10, x.positionId AS f11, p.name AS f12, p.status AS f13, p.operationType AS f14,
+         x.operationType AS f15
+  FROM individual_experience x
+  LEFT JOIN (SELECT * FROM lookups WHERE lookup = 'companies') c ON c.id = x.companyId
+  LEFT JOIN (SELECT * FROM lookups WHERE lookup = 'employee_types') e ON e.id = x.employmentTypeId
+  LEFT JOIN (SELECT * FROM lookups WHERE lookup = 'positions') p ON p.id = x.positionId
+  WHERE x.accountId IN (SELECT accountId FROM individual)""",
+}
+
+
+def _json_member(name: str, col: str, timestamp: bool) -> str:
+    if timestamp:
+        value = f"""'"' || strftime({col} AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%g') || 'Z"'"""
+    else:
+        value = f"to_json({col})"
+    return f"""CASE WHEN {col} IS NOT NULL THEN '"{name}":' || {value} END"""
+
+
+def _branch_array_sql(b) -> str:
+    n = len(b.fields)
+    members = ", ".join(_json_member(name, f"f{i + 1}", b.name == "tags" and name == "deleted_at")
+                        for i, (name, _) in enumerate(b.fields))
+    order = ", ".join(f"f{i + 1} NULLS FIRST" for i in range(n))
+    return f"""b_{b.name} AS (
+  SELECT owner, '[' || string_agg('{{' || concat_ws(',', {members}) || '}}', ',' ORDER BY {order}) || ']' AS arr,
+         count(*) AS elements,
+         count(*) FILTER (WHERE NOT ({' AND '.join(f'f{i + 1} IS NULL' for i in range(n))})) AS real_elements
+  FROM ({_BRANCH_SQL[b.name]}) GROUP BY owner)"""
+
+
+PROFILE_BRANCHES_SQL = ",\n".join(_branch_array_sql(b) for b in PROFILE.branches)
+
+# One message per account: key and value, plus element figures used by the size reports.
+PROFILE_MESSAGES_CTE = PROFILE_BRANCHES_SQL + """,
+msgs AS (
+  SELECT a.id AS key,
+         '{' || """ + " || ',' || ".join(
+    f"""'"{b.name}":' || coalesce(b_{b.name}.arr, '[{{}}]')""" for b in PROFILE.branches) + """ || '}' AS value,
+         """ + " + ".join(f"coalesce(b_{b.name}.elements, 1)" for b in PROFILE.branches) + """ AS elements,
+         """ + ", ".join(f"coalesce(b_{b.name}.real_elements, 0) AS real_{b.name}" for b in PROFILE.branches) + """
+  FROM account a """ + " ".join(f"LEFT JOIN b_{b.name} ON b_{b.name}.owner = a.id" for b in PROFILE.branches) + """
+  WHERE a.id IS NOT NULL)"""
+
+FULL_PROFILE_BACKFILL_SQL = "WITH " + PROFILE_MESSAGES_CTE + "\nSELECT key, value FROM msgs"
+
+PROFILE_ELEMENT_COUNTS_SQL = "WITH " + PROFILE_MESSAGES_CTE + """
+SELECT key AS account_id, real_account_info AS account_info, real_tags AS tags,
+       real_individual_course_or_training AS courses, real_individual_education AS educations,
+       real_individual_experience AS experiences,
+       real_account_info + real_tags + real_individual_course_or_training + real_individual_education
+         + real_individual_experience AS total
+FROM msgs"""
+
+LARGEST_MESSAGES_SQL = "WITH " + PROFILE_MESSAGES_CTE + """,
+sized AS (SELECT key, strlen(value) AS value_bytes, elements FROM msgs)
+SELECT CAST(row_number() OVER (ORDER BY value_bytes DESC, key) AS INTEGER) AS rank, key, value_bytes, elements
+FROM sized ORDER BY value_bytes DESC, key LIMIT 20"""
+
+LOOKUP_REVERSE_INDEX_SQL = "WITH " + ", ".join(
+    f"r_{b} AS ({_BRANCH_SQL[b]})" for b in ("tags", "individual_course_or_training", "individual_education",
+                                           "individual_experience")) + """,
+shown AS (
+  SELECT 'courses' AS lookup, f3 AS id, owner FROM r_individual_course_or_training UNION ALL
+  SELECT 'degrees', f3, owner FROM r_individual_education UNION ALL
+  SELECT 'universities', f7, owner FROM r_individual_education UNION ALL
+  SELECT 'companies', f3, owner FROM r_individual_experience UNION ALL
+  SELECT 'employee_types', f7, owner FROM r_individual_experience UNION ALL
+  SELECT 'positions', f11, owner FROM r_individual_experience UNION ALL
+  SELECT 'tags', f1, owner FROM r_tags)
+SELECT lookup, id, count(DISTINCT owner) AS accounts FROM shown
+WHERE id IS NOT NULL AND owner IN (SELECT id FROM account)
+GROUP BY lookup, id"""

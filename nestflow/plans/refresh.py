@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from nestflow.config import BROADCAST_MAX_ROWS, DEFAULT_TOPIC, POLLED_SOURCES, new_run_folder
+from nestflow.config import (ACCOUNT_KEY_SQL, BROADCAST_MAX_ROWS, DEFAULT_TOPIC, POLLED_SOURCES, new_run_folder,
+                             saved_cursors_sql)
 from nestflow.functions.broadcast import bounded_broadcast, fits
 from nestflow.functions.pandas_steps import walk_cycles
-from nestflow.plans.profile import profile_messages, small_dimensions
+from nestflow.plans.profile import PROFILE_MESSAGES_CTE, profile_messages, small_dimensions
 from nestflow.sources.change_log import above, in_ranges, keyed_changes
 from nestflow.sources.cursors import CursorLog
 from nestflow.sources.outbox import Outbox
@@ -313,3 +314,44 @@ def restart_replay(spark: SparkSession, root: str, batch_size: int = 3, stop_at_
     job.run_until_head()
     return (job.outbox.read().where(F.col("batch_id") > F.lit(top))
             .select((F.col("batch_id") - F.lit(top)).alias("cycle"), "key", "value"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _cycle_keys_sql(sources) -> str:
+    return f"""{saved_cursors_sql(sources)},
+changed AS (
+  SELECT DISTINCT {ACCOUNT_KEY_SQL} AS k FROM (
+    SELECT f.* FROM change_feed f JOIN cur c ON f.source = c.source
+    WHERE f._commit_version > c.version AND f._commit_version <= c.version + 3))"""
+
+
+INCREMENTAL_REFRESH_SQL = ("WITH " + PROFILE_MESSAGES_CTE + ",\n" + _cycle_keys_sql(POLLED_SOURCES)
+                           + "\nSELECT key, value FROM msgs WHERE key IN (SELECT k FROM changed WHERE k IS NOT NULL)")
+
+ROOT_CHANGE_REFRESH_SQL = ("WITH " + PROFILE_MESSAGES_CTE + ",\n"
+                           + _cycle_keys_sql(POLLED_SOURCES + ("account", "account_type"))
+                           + "\nSELECT key, value FROM msgs WHERE key IN (SELECT k FROM changed WHERE k IS NOT NULL)")
+
+BATCH_AUDIT_SQL = f"""WITH {saved_cursors_sql(POLLED_SOURCES)},
+r AS (
+  SELECT c.source, c.version, f._commit_version, {ACCOUNT_KEY_SQL.replace("source", "f.source")} AS k
+  FROM cur c JOIN change_feed f ON f.source = c.source),
+agg AS (
+  SELECT source,
+         count(*) FILTER (WHERE _commit_version > version AND _commit_version <= version + 3) AS change_rows,
+         count(*) FILTER (WHERE _commit_version > version AND _commit_version <= version + 3 AND k IS NULL)
+           AS null_keys,
+         count(DISTINCT k) FILTER (WHERE _commit_version > version AND _commit_version <= version + 3)
+           AS distinct_keys,
+         count(DISTINCT k) FILTER (WHERE _commit_version > version AND _commit_version <= version + 3
+                                   AND k IN (SELECT id FROM account)) AS published,
+         max(_commit_version) FILTER (WHERE _commit_version > version AND _commit_version <= version + 3)
+           AS max_read,
+         max(_commit_version) AS head
+  FROM r GROUP BY source)
+SELECT c.source, c.version AS cursor_before,
+       least(coalesce(a.max_read, least(c.version + 1, coalesce(a.head, 0))), coalesce(a.head, 0)) AS cursor_after,
+       coalesce(a.change_rows, 0) AS change_rows, coalesce(a.null_keys, 0) AS null_keys,
+       coalesce(a.distinct_keys, 0) AS distinct_keys, coalesce(a.published, 0) AS published
+FROM cur c LEFT JOIN agg a ON a.source = c.source"""
