@@ -31,7 +31,6 @@ class Outbox:
         """
         out = messages if batch_id is None else messages.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
         (out.select(F.lit(self.topic).alias("topic"), "key", "value", F.col("batch_id").cast("bigint"))
-         .repartition("batch_id", "key")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.folder))
 
