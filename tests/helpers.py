@@ -5,7 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
+import os
+
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 
 TABLES = ("account", "account_type", "individual", "individual_course_or_training", "individual_education",
           "individual_experience", "user_tag", "professions", "tags", "lookups", "change_feed", "feed_cursor")
@@ -59,14 +63,22 @@ def duck(folder: str):
     return con
 
 
+_ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "timestamp": pa.timestamp("us", tz="UTC")}
+
+
+def arrow_schema(name: str) -> pa.Schema:
+    return pa.schema([(c.split()[0], _ARROW_TYPES[c.split()[1]]) for c in SCHEMAS[name].split(", ")])
+
+
 def write_tables(spark, folder: str, rows: dict) -> str:
-    """Write every table (empty unless given rows) as ``<folder>/<name>.parquet``."""
+    """Write every table (empty unless given rows) as the file ``<folder>/<name>.parquet``."""
+    os.makedirs(folder, exist_ok=True)
     for name in TABLES:
         data = rows.get(name, [])
-        if name == "change_feed":
-            data = [change_row(**r) if isinstance(r, dict) else r for r in data]
-        spark.createDataFrame(data, SCHEMAS[name]).coalesce(1).write.mode("overwrite").parquet(
-            f"{folder}/{name}.parquet")
+        schema = arrow_schema(name)
+        columns = list(zip(*data)) if data else [[] for _ in schema]
+        table = pa.table([pa.array(list(col), type=f.type) for col, f in zip(columns, schema)], schema=schema)
+        pq.write_table(table, f"{folder}/{name}.parquet")
     return folder
 
 
