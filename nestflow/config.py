@@ -65,8 +65,9 @@ PROFILE_TABLES = (
 
 DEFAULT_TOPIC = "profiles"
 
-# Largest dimension, in rows, that is shipped whole to every task instead of being shuffled.
-BROADCAST_MAX_ROWS = 2_000_000
+# Most rows of a join side that is shipped whole to every task instead of being shuffled: about
+# 20 MB for id-and-name rows. Larger sides are shuffle-joined.
+BROADCAST_MAX_ROWS = 200_000
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -36,30 +36,66 @@ def scope(df: DataFrame, column: str, keys: DataFrame | None) -> DataFrame:
     return df.join(keys, df[column] == keys["account_id"], "left_semi")
 
 
-def branch_rows(tables, branch: Branch, keys: DataFrame | None = None, broadcast=frozenset()) -> DataFrame:
+def branch_rows(tables, branch: Branch, keys: DataFrame | None = None, broadcast=frozenset(),
+                with_parent: bool = True) -> DataFrame:
     """The flat rows of one branch: base rows of requested owners with their attachments left-joined.
 
     ``tables`` maps a table name to a DataFrame; ``broadcast`` names attachment tables already
-    known to be small enough to ship to every task.
+    known to be small enough to ship to every task. Attachments are deduplicated first, so copies
+    of a lookup or attribute row never multiply an owner's rows. ``with_parent=False`` leaves the
+    parent-row requirement to the caller (see :func:`nested_branch`).
     """
     owner = _q("base", branch.owner_key)
     rows = qualify(tables[branch.table], "base", branch.columns).where(F.col(owner).isNotNull())
     rows = scope(rows, owner, keys)
-    if branch.requires is not None:
-        table, column = branch.requires
-        parent = tables[table].select(F.col(column).alias("_parent"))
-        parent = scope(parent, "_parent", keys)
-        rows = rows.join(parent, rows[owner] == parent["_parent"], "left_semi")
+    if with_parent and branch.requires is not None:
+        rows = rows.join(parent_keys(tables, branch, keys), rows[owner] == F.col("_parent"), "left_semi")
     for att in branch.attach:
         side = qualify(tables[att.table], att.alias, att.columns)
         if att.owned:
             side = scope(side, _q(att.alias, att.key), keys)
         if att.table in broadcast:
-            side = F.broadcast(side)
+            side = F.broadcast(side.distinct())
+        else:
+            side = distinct_by_key(side, _q(att.alias, att.key))
         rows = rows.join(side, rows[_ref(att.ref)] == side[_q(att.alias, att.key)], "left")
     return rows
 
 
+def distinct_by_key(df: DataFrame, key: str) -> DataFrame:
+    """Distinct rows with a non-null ``key``, hash-partitioned on ``key`` for the join that follows.
+
+    Grouping on the key alone (collecting the distinct rest map-side) costs one shuffle, where a
+    plain ``distinct`` would shuffle on every column and the join on the key once more.
+    """
+    rest = [c for c in df.columns if c != key]
+    grouped = (df.where(F.col(key).isNotNull()).groupBy(key)
+               .agg(F.collect_set(F.struct(*[F.col(c) for c in rest])).alias("_rows")))
+    return grouped.select(key, F.explode("_rows").alias("_r")).select(key, *[F.col(f"_r.{c}").alias(c) for c in rest])
+
+
+def parent_keys(tables, branch: Branch, keys: DataFrame | None = None) -> DataFrame:
+    """Owners that hold a row in the branch's required parent table, as ``_parent``."""
+    table, column = branch.requires
+    parent = tables[table].select(F.col(column).alias("_parent"))
+    return scope(parent, "_parent", keys)
+
+
+def nested_branch(tables, branch: Branch, keys: DataFrame | None = None, broadcast=frozenset(),
+                  key_name: str = "account_id") -> DataFrame:
+    """One row per owner holding the branch's array, parent requirement applied.
+
+    Without a key list the requirement is applied after aggregating (eager aggregation): rows are
+    combined map-side per owner before any shuffle, so an owner holding a large share of the
+    rows never sends them all through one join task. With keys, the tables are already cut down
+    to the requested owners and the requirement is applied first.
+    """
+    if branch.requires is None or keys is not None:
+        return nest(branch_rows(tables, branch, keys, broadcast), branch, key_name)
+    nested = nest(branch_rows(tables, branch, None, broadcast, with_parent=False), branch, key_name)
+    return nested.join(parent_keys(tables, branch), nested[key_name] == F.col("_parent"), "left_semi")
+
+
 def branch_struct(branch: Branch):
     """The branch's element: a struct of its fields in output order."""
     return F.struct(*[F.col(_ref(ref)).alias(name) for name, ref in branch.fields])
@@ -90,7 +126,7 @@ def assemble(tables, document: Document, branches, keys: DataFrame | None = None
     followed by collection would produce; ``empty_as_null_struct=False`` gives ``[]`` instead.
     A branch based on the root table itself already has a row per root key and serves as root.
     """
-    nested = {b.name: nest(branch_rows(tables, b, keys, broadcast), b, document.key_name) for b in branches}
+    nested = {b.name: nested_branch(tables, b, keys, broadcast, document.key_name) for b in branches}
     first = branches[0]
     if first.table == document.root and first.owner_key == document.root_key:
         out = nested[first.name]
