@@ -20,6 +20,7 @@ from nestflow.config import (ACCOUNT_KEY_SQL, BROADCAST_MAX_ROWS, DEFAULT_TOPIC,
                              saved_cursors_sql)
 from nestflow.functions.broadcast import bounded_broadcast, fits
 from nestflow.functions.pandas_steps import walk_cycles
+from nestflow.operators.nest import scope
 from nestflow.plans.profile import PROFILE_MESSAGES_CTE, profile_messages, small_dimensions
 from nestflow.sources.change_log import above, in_ranges, keyed_changes
 from nestflow.sources.cursors import CursorLog
@@ -127,14 +128,20 @@ class RefreshJob:
         touched = (rows.groupBy("source", "account_id")
                    .agg(F.count(F.lit(1)).alias("rows"), F.max("_commit_version").alias("max_version"))
                    .checkpoint())
-        accounts = self.tables["account"].select(F.col("id").alias("_acc")).distinct()
-        flagged = touched.join(accounts, touched["account_id"] == accounts["_acc"], "left")
-        stats = {r["source"]: r for r in flagged.groupBy("source").agg(
+        stats = {r["source"]: r for r in touched.groupBy("source").agg(
             F.sum("rows").alias("change_rows"),
             F.max("max_version").alias("max_read"),
             F.sum(F.when(F.col("account_id").isNull(), F.col("rows")).otherwise(0)).alias("null_keys"),
-            F.count("account_id").alias("distinct_keys"),
-            F.count("_acc").alias("published")).collect()}
+            F.count("account_id").alias("distinct_keys")).collect()}
+        bound = sum(int(r["distinct_keys"]) for r in stats.values())
+        # the changed keys are used by every scoped table of the document: materialise them once
+        keys = touched.where(F.col("account_id").isNotNull()).select("account_id").distinct().checkpoint()
+        published = {}
+        if bound:
+            small = bounded_broadcast(keys, known_small=bound <= BROADCAST_MAX_ROWS)
+            existing = scope(self.tables["account"].select(F.col("id").alias("account_id")), "account_id", small)
+            published = {r["source"]: r["n"] for r in touched.join(existing.distinct(), "account_id", "left_semi")
+                         .groupBy("source").agg(F.count(F.lit(1)).alias("n")).collect()}
         cursor_after = self._advance(changes, cursors, stats)
         cursor_after.update({s: saved[s] for s in failed})
         cursors = saved
@@ -143,9 +150,7 @@ class RefreshJob:
             r = stats.get(s)
             audit.append((top + 1, s, cursors[s], cursor_after[s],
                           int(r["change_rows"]) if r else 0, int(r["null_keys"]) if r else 0,
-                          int(r["distinct_keys"]) if r else 0, int(r["published"]) if r else 0))
-        keys = touched.where(F.col("account_id").isNotNull()).select("account_id").distinct()
-        bound = sum(a[6] for a in audit)
+                          int(r["distinct_keys"]) if r else 0, int(published.get(s, 0))))
         return CyclePlan(top + 1, cursors, ranges, cursor_after, audit, keys, bound, failed)
 
     def _advance(self, changes: DataFrame, cursors: dict, stats: dict) -> dict:
@@ -229,8 +234,10 @@ class RefreshJob:
             "source", F.col("version").alias("_commit_version"), "cycle")
         read = bounded_broadcast(read, known_small=fits(read))
         keyed = keyed_changes(tail, self.sources).join(read, ["source", "_commit_version"])
-        cycle_keys = keyed.where(F.col("account_id").isNotNull()).select("cycle", "account_id").distinct()
-        keys = cycle_keys.select("account_id").distinct()
+        cycle_keys = keyed.where(F.col("account_id").isNotNull()).select("cycle", "account_id").distinct().checkpoint()
+        keys = cycle_keys.select("account_id").distinct().checkpoint()
+        n_keys = keys.count()
+        keys = bounded_broadcast(keys, known_small=n_keys <= BROADCAST_MAX_ROWS)
         messages = profile_messages(self.tables, keys, self.dimensions())
         out = (cycle_keys.join(messages, cycle_keys["account_id"] == messages["key"])
                .select((F.col("cycle") + F.lit(top)).alias("batch_id"), "key", "value"))
