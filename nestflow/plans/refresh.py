@@ -116,8 +116,10 @@ class RefreshJob:
     def plan(self) -> CyclePlan:
         """Read cursors and the bounded change ranges; nothing is written.
 
-        A feed that cannot be read contributes no keys and keeps its cursor.
+        A feed that cannot be read contributes no keys and keeps its cursor. The tables are
+        opened anew, so the cycle sees the current files.
         """
+        self.tables = self.tables.fresh()
         saved, top = self.cursor_log.read(self.sources)
         changes, failed = self.change_log()
         cursors = {s: c for s, c in saved.items() if s not in failed}
@@ -204,6 +206,7 @@ class RefreshJob:
         cycle's positions. Returns ``(cycle, key, value)`` read back from the outbox.
         """
         cursors, top = self.cursor_log.read(self.sources)
+        self.tables = self.tables.fresh()
         changes = self.tables["change_feed"]
         tail = changes.where(above(cursors))
         versions = tail.select("source", "_commit_version").distinct()

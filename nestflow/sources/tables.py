@@ -17,7 +17,12 @@ from nestflow.config import LOOKUP_KINDS, REGISTERED_TABLES
 
 @dataclass
 class TableSet:
-    """The tables of one storage prefix, read as ``<root>/<name>.<format>`` (or a folder of that name)."""
+    """The tables of one storage prefix, read as ``<root>/<name>.<format>`` (or a folder of that name).
+
+    Each table is opened once per TableSet (listing its files and reading its schema), and the
+    same DataFrame is handed out on every later request. A long-running job takes a
+    :meth:`fresh` set per cycle, so every cycle sees the files as they are then.
+    """
 
     spark: SparkSession
     root: str
@@ -28,11 +33,17 @@ class TableSet:
         suffix = ".parquet" if self.fmt == "parquet" else ""
         return f"{self.root.rstrip('/')}/{name}{suffix}"
 
+    def fresh(self) -> "TableSet":
+        """The same tables, opened anew."""
+        return TableSet(self.spark, self.root, self.fmt)
+
     def table(self, name: str) -> DataFrame:
-        """The current rows of a table; lookup kinds resolve to their rows of ``lookups``."""
+        """The rows of a table; lookup kinds resolve to their rows of ``lookups``."""
         if name in LOOKUP_KINDS:
             return self.lookup(name)
-        return self.spark.read.format(self.fmt).load(self.path(name))
+        if name not in self._cache:
+            self._cache[name] = self.spark.read.format(self.fmt).load(self.path(name))
+        return self._cache[name]
 
     def lookup(self, kind: str) -> DataFrame:
         """Rows of one lookup kind, without the kind column."""
