@@ -33,9 +33,9 @@ class TableSet:
         suffix = ".parquet" if self.fmt == "parquet" else ""
         return f"{self.root.rstrip('/')}/{name}{suffix}"
 
-    def fresh(self) -> "TableSet":
-        """The same tables, opened anew."""
-        return TableSet(self.spark, self.root, self.fmt)
+    def fresh(self, spark: SparkSession | None = None) -> "TableSet":
+        """The same tables, opened anew (in ``spark`` when given, e.g. a streaming trigger's session)."""
+        return TableSet(spark or self.spark, self.root, self.fmt)
 
     def table(self, name: str) -> DataFrame:
         """The rows of a table; lookup kinds resolve to their rows of ``lookups``."""
