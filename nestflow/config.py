@@ -132,3 +132,10 @@ def saved_cursors_sql(sources=POLLED_SOURCES) -> str:
 
 POLLED_SQL_VALUES = sources_values_sql(POLLED_SOURCES)
 SAVED_CURSORS_SQL = saved_cursors_sql(POLLED_SOURCES)
+
+# Tables owned by an account: only their change rows may name accounts to refresh.
+ACCOUNT_OWNED_TABLES = (
+    "account", "account_type", "location_account", "profile_image", "individual",
+    "individual_course_or_training", "individual_education", "individual_experience",
+    "individual_language", "individual_skill", "organization", "organization_section", "user_tag",
+)

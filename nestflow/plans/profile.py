@@ -279,3 +279,18 @@ shown AS (
 SELECT lookup, id, count(DISTINCT owner) AS accounts FROM shown
 WHERE id IS NOT NULL AND owner IN (SELECT id FROM account)
 GROUP BY lookup, id"""
+
+
+def struct_project(spark: SparkSession, root: str) -> DataFrame:
+    """Each flat account-info row packed into the profile's element struct (before nesting)."""
+    from nestflow.operators.nest import branch_rows
+    tables = TableSet(spark, root)
+    b = branch("account_info")
+    rows = branch_rows(tables, b, None, small_dimensions(tables))
+    fields = [F.col(ref.replace(".", "__")).alias(name) for name, ref in b.fields]
+    return rows.select(F.col("base__id").alias("account_id"), F.struct(*fields).alias("account_info"))
+
+
+def json_encode(spark: SparkSession, root: str) -> DataFrame:
+    """Every account's nested profile serialised to compact JSON, without publishing it."""
+    return profile_messages(TableSet(spark, root))

@@ -32,17 +32,20 @@ def positions(history: DataFrame, sources) -> DataFrame:
 
 @dataclass
 class CursorLog:
-    """Cursor history made of an optional seed table plus the batches appended under ``folder``."""
+    """Cursor history made of an optional seed table plus the batches appended under ``folder``.
+
+    Without a folder the history is read-only: just the seed table.
+    """
 
     spark: SparkSession
-    folder: str
+    folder: str | None
     seed: str | None = None
 
     def history(self) -> DataFrame:
         parts = []
         if self.seed is not None:
             parts.append(self.spark.read.parquet(self.seed).select("batch_id", "source", "version", "committed_at"))
-        if path_exists(self.spark, self.folder):
+        if self.folder and path_exists(self.spark, self.folder):
             parts.append(self.spark.read.schema(CURSOR_SCHEMA).parquet(self.folder))
         if not parts:
             return self.spark.createDataFrame([], CURSOR_SCHEMA)

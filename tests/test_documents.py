@@ -137,3 +137,14 @@ def test_empty_branches_can_be_empty_arrays(spark, scratch):
     folder = write_tables(spark, scratch, {"account": [("a1", None, None)]})
     row = build_profiles(TableSet(spark, folder), empty_as_null_struct=False).collect()[0]
     assert row["tags"] == [] and len(row["account_info"]) == 1
+
+
+def test_packed_rows_collect_to_the_nested_branch(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from nestflow.plans.profile import nest_account_info, struct_project
+    folder = f"{data_dir}/odd"
+    packed = (struct_project(spark, folder).groupBy("account_id")
+              .agg(F.sort_array(F.collect_set("account_info")).alias("account_info")))
+    nested = nest_account_info(spark, folder)
+    assert packed.exceptAll(nested).count() == 0 and nested.exceptAll(packed).count() == 0
