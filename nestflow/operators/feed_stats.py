@@ -147,8 +147,10 @@ def change_feed_validation(spark: SparkSession, root: str, folder: str | None =
     """Split change rows into valid ones and quarantined ones with the first failing reason.
 
     Exact copies are found by grouping on every column (nulls equal), so each copy group is
-    combined map-side. Valid rows go once each to ``<folder>/clean``; quarantined rows, every
-    copy, go to ``<folder>/quarantine`` with their reason. Returns counts per (source, reason).
+    combined map-side however many copies it has. Valid rows go once each to ``<folder>/clean``.
+    Quarantined rows go to ``<folder>/quarantine`` as one row per distinct row and reason with
+    its number of ``copies``: a hot group of copies is stored as one row, never expanded in one
+    task. Returns counts per (source, reason).
     """
     folder = folder or new_run_folder(spark, "change-validation")
     changes = TableSet(spark, root)["change_feed"]
@@ -156,18 +158,17 @@ def change_feed_validation(spark: SparkSession, root: str, folder: str | None =
     groups = (changes.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
               .withColumn("_reason", validation_reason())
               .checkpoint())
-    clean = groups.where(F.col("_reason").isNull()).select(*cols)
-    clean.write.mode("overwrite").parquet(f"{folder}/clean")
-    bad_rows = groups.where(F.col("_reason").isNotNull()).select(
-        *cols, F.col("_reason").alias("reason"), F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_n"))
-    dup_rows = groups.where(F.col("_reason").isNull() & (F.col("_copies") > 1)).select(
-        *cols, F.lit("duplicate").alias("reason"), F.explode(F.sequence(F.lit(2), F.col("_copies"))).alias("_n"))
-    bad_rows.unionByName(dup_rows).drop("_n").write.mode("overwrite").parquet(f"{folder}/quarantine")
+    valid = F.col("_reason").isNull()
+    groups.where(valid).select(*cols).write.mode("overwrite").parquet(f"{folder}/clean")
+    bad = groups.where(~valid).select(*cols, F.col("_reason").alias("reason"), F.col("_copies").alias("copies"))
+    dups = groups.where(valid & (F.col("_copies") > 1)).select(
+        *cols, F.lit("duplicate").alias("reason"), (F.col("_copies") - 1).alias("copies"))
+    bad.unionByName(dups).write.mode("overwrite").parquet(f"{folder}/quarantine")
     parts = groups.select("source", F.coalesce("_reason", F.lit("valid")).alias("reason"),
-                          F.when(F.col("_reason").isNull(), F.lit(1)).otherwise(F.col("_copies")).alias("n"))
-    dups = groups.where(F.col("_reason").isNull() & (F.col("_copies") > 1)).select(
+                          F.when(valid, F.lit(1)).otherwise(F.col("_copies")).alias("n"))
+    extra = groups.where(valid & (F.col("_copies") > 1)).select(
         "source", F.lit("duplicate").alias("reason"), (F.col("_copies") - 1).alias("n"))
-    return (parts.unionByName(dups).groupBy("source", "reason")
+    return (parts.unionByName(extra).groupBy("source", "reason")
             .agg(F.sum("n").cast("bigint").alias("row_count")))
 
 

@@ -44,7 +44,7 @@ def test_validation_writes_clean_and_quarantined_rows(spark, data_dir, scratch):
     clean = spark.read.parquet(f"{scratch}/clean").count()
     bad = spark.read.parquet(f"{scratch}/quarantine")
     assert clean == sum(v for (s, r), v in counts.items() if r == "valid")
-    assert bad.count() == total - clean
+    assert bad.agg(F.sum("copies")).first()[0] == total - clean
     assert {r.reason for r in bad.select("reason").distinct().collect()} <= {
         "unknown_source", "bad_version", "null_key", "duplicate"}
 
