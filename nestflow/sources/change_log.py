@@ -35,3 +35,19 @@ def keyed_changes(changes: DataFrame, sources) -> DataFrame:
     return (changes.where(F.col("source").isin(list(sources)))
             .select("source", "_commit_version", "_commit_timestamp", "_change_type",
                     account_key(sources).alias("account_id")))
+
+
+def delta_change_feed(spark, path: str, source: str, first_version: int, last_version: int) -> DataFrame:
+    """One Delta table's row changes in versions ``first_version .. last_version``, tagged with ``source``.
+
+    Needs the Delta Lake connector on the class path and the table's change data feed enabled.
+    The rows carry Delta's ``_change_type``, ``_commit_version`` and ``_commit_timestamp`` columns,
+    the same layout the Parquet change log uses, so every job reads either.
+    """
+    from pyspark.sql import functions as F
+    return (spark.read.format("delta")
+            .option("readChangeFeed", "true")
+            .option("startingVersion", int(first_version))
+            .option("endingVersion", int(last_version))
+            .load(path)
+            .withColumn("source", F.lit(source)))
