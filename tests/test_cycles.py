@@ -135,8 +135,9 @@ def test_failing_sink_raises_and_saves_nothing(spark, scratch):
         job.run_cycle()
 
 
-def test_catch_up_equals_cycles_run_one_by_one(spark, data_dir, scratch):
-    folder = f"{data_dir}/sf0.001"
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_catch_up_equals_cycles_run_one_by_one(spark, data_dir, scratch, tables):
+    folder = f"{data_dir}/{tables}"
     bulk = job_for(spark, folder, scratch + "/bulk")
     top = bulk.cursor_log.read(bulk.sources)[1]
     fast = {tuple(r) for r in bulk.catch_up().collect()}
