@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from nestflow.config import ACCOUNT_KEY_COLUMN, ROW_KEY_COLUMN
+from nestflow.config import ACCOUNT_KEY_COLUMN
 
 
 def key_by_source(mapping: dict, sources=None, source_col: str = "source") -> Column:
@@ -22,8 +22,3 @@ def key_by_source(mapping: dict, sources=None, source_col: str = "source") -> Co
 def account_key(sources=None) -> Column:
     """The account a change row belongs to: ``accountId``, ``account_id`` for links, ``id`` for the root."""
     return key_by_source(ACCOUNT_KEY_COLUMN, sources)
-
-
-def row_key(sources=None) -> Column:
-    """The identifying key of a change row, including the lookup feeds' own ids."""
-    return key_by_source(ROW_KEY_COLUMN, sources)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 # JSON layout of every message: nulls left out, timestamps in UTC cut to milliseconds.
 JSON_OPTIONS = {
@@ -31,17 +31,6 @@ def null_struct(schema: StructType) -> Column:
     return F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def array_or_empty_struct(col: Column, element: StructType) -> Column:
-    """The array itself, or a one-element array of the all-null struct when it is absent."""
-    return F.coalesce(col, F.array(null_struct(element)))
-
-
 def utf8_length(col: Column) -> Column:
     """Byte length of text in UTF-8."""
     return F.octet_length(col)
-
-
-def element_type(df: DataFrame, column: str) -> StructType:
-    dtype = df.schema[column].dataType
-    assert isinstance(dtype, ArrayType) and isinstance(dtype.elementType, StructType)
-    return dtype.elementType

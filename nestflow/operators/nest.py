@@ -13,7 +13,6 @@ instead of one per column expression.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from nestflow.spec import Attach, Branch, Document
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nestflow.config import BROADCAST_MAX_ROWS, LOOKUP_KINDS, POLLED_SOURCES
+from nestflow.config import BROADCAST_MAX_ROWS, LOOKUP_KINDS
 from nestflow.functions.broadcast import row_counts
 from nestflow.functions.messages import json_value, utf8_length
 from nestflow.operators.nest import assemble, branch_rows
