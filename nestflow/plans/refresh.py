@@ -74,6 +74,8 @@ class RefreshJob:
     topic: str = DEFAULT_TOPIC
     # optional per-feed change tables {source: path}; by default every feed is read from change_feed
     feed_tables: dict | None = None
+    # position of a feed with no saved cursor
+    start_version: int = 0
     _dims: frozenset | None = field(default=None, repr=False)
 
     @property
@@ -82,7 +84,7 @@ class RefreshJob:
 
     @property
     def cursor_log(self) -> CursorLog:
-        return CursorLog(self.spark, f"{self.state}/cursors", self.cursor_seed)
+        return CursorLog(self.spark, f"{self.state}/cursors", self.cursor_seed, self.start_version)
 
     @property
     def audit_folder(self) -> str:

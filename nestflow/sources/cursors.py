@@ -40,10 +40,12 @@ class CursorLog:
     spark: SparkSession
     folder: str | None
     seed: str | None = None
+    # position of a feed that has never been saved
+    start_version: int = 0
 
     def history(self) -> DataFrame:
         parts = []
-        if self.seed is not None:
+        if self.seed is not None and path_exists(self.spark, self.seed):
             parts.append(self.spark.read.parquet(self.seed).select("batch_id", "source", "version", "committed_at"))
         if self.folder and path_exists(self.spark, self.folder):
             parts.append(self.spark.read.schema(CURSOR_SCHEMA).parquet(self.folder))
@@ -63,7 +65,7 @@ class CursorLog:
                 .agg(F.max(F.struct("batch_id", "version")).alias("_last")).collect())
         last = {r["source"]: r["_last"] for r in rows}
         top = max((r["_last"]["batch_id"] for r in rows), default=0)
-        pos = {s: (int(last[s]["version"]) if s in last else 0) for s in sources}
+        pos = {s: (int(last[s]["version"]) if s in last else self.start_version) for s in sources}
         return pos, int(top or 0)
 
     def append(self, batch: dict[int, dict[str, int]]) -> None:

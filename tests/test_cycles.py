@@ -170,3 +170,14 @@ def test_catch_up_converges_to_a_full_rebuild(spark, data_dir, scratch):
     last = published.groupBy("key").agg(F.max_by("value", "cycle").alias("value"))
     rebuilt = profile_messages(job.tables).join(last.select("key"), "key", "left_semi")
     assert last.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(last).count() == 0
+
+
+def test_missing_cursor_table_starts_from_the_configured_version(spark, scratch):
+    import os
+    feed = [change_row("individual", v, accountId=f"a{v}") for v in range(1, 8)]
+    folder = write_tables(spark, scratch + "/t", {"account": ACCOUNTS, "change_feed": feed})
+    os.remove(f"{folder}/feed_cursor.parquet")
+    job = job_for(spark, folder, scratch + "/s", sources=("individual",), start_version=4)
+    plan, published = job.run_cycle()
+    assert plan.cursors == {"individual": 4} and plan.cursor_after == {"individual": 7}
+    assert sorted(r.key for r in job.cycle_messages(plan.batch_id).collect()) == ["a5", "a6", "a7"]
