@@ -29,7 +29,12 @@ class Outbox:
         ``batch_id`` may also be a column of ``messages`` (pass None), to publish several batches
         in one write.
         """
-        out = messages if batch_id is None else messages.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+        if batch_id is None:
+            # several batches: range-partition so each task holds about one batch and writes one
+            # file per batch, instead of every task writing a small file into every batch
+            out = messages.repartitionByRange("batch_id", "key")
+        else:
+            out = messages.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
         (out.select(F.lit(self.topic).alias("topic"), "key", "value", F.col("batch_id").cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.folder))
