@@ -146,7 +146,8 @@ def validation_reason() -> F.Column:
 def change_feed_validation(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Split change rows into valid ones and quarantined ones with the first failing reason.
 
-    Exact copies are found by grouping on every column (nulls equal), so each copy group is
+    The output folders must not exist yet. Exact copies are found by grouping on every column
+    (nulls equal), so each copy group is
     combined map-side however many copies it has. Valid rows go once each to ``<folder>/clean``.
     Quarantined rows go to ``<folder>/quarantine`` as one row per distinct row and reason with
     its number of ``copies``: a hot group of copies is stored as one row, never expanded in one
@@ -159,11 +160,11 @@ def change_feed_validation(spark: SparkSession, root: str, folder: str | None =
               .withColumn("_reason", validation_reason())
               .checkpoint())
     valid = F.col("_reason").isNull()
-    groups.where(valid).select(*cols).write.mode("overwrite").parquet(f"{folder}/clean")
+    groups.where(valid).select(*cols).write.mode("errorifexists").parquet(f"{folder}/clean")
     bad = groups.where(~valid).select(*cols, F.col("_reason").alias("reason"), F.col("_copies").alias("copies"))
     dups = groups.where(valid & (F.col("_copies") > 1)).select(
         *cols, F.lit("duplicate").alias("reason"), (F.col("_copies") - 1).alias("copies"))
-    bad.unionByName(dups).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    bad.unionByName(dups).write.mode("errorifexists").parquet(f"{folder}/quarantine")
     parts = groups.select("source", F.coalesce("_reason", F.lit("valid")).alias("reason"),
                           F.when(valid, F.lit(1)).otherwise(F.col("_copies")).alias("n"))
     extra = groups.where(valid & (F.col("_copies") > 1)).select(
