@@ -61,3 +61,18 @@ def test_kafka_connector_absence_is_reported(spark):
         write_to_kafka(df, "profiles", "localhost:1")
     except Exception as e:
         pytest.skip(f"Kafka connector not installed: {type(e).__name__}")
+
+
+class FakeStreamingSpark:
+    def __init__(self, reader):
+        self.readStream = reader
+
+
+def test_delta_change_stream_starts_after_the_cursor_with_bounded_triggers(spark):
+    from nestflow.streaming.jobs import delta_change_stream
+    rec = Recorder()
+    delta_change_stream(FakeStreamingSpark(rec), "s3a://bucket/user_tag", "user_tag", 9, files_per_trigger=2)
+    assert ("format", "delta") in rec.calls
+    assert ("option", "readChangeFeed", "true") in rec.calls
+    assert ("option", "startingVersion", 10) in rec.calls
+    assert ("option", "maxFilesPerTrigger", 2) in rec.calls
