@@ -1,4 +1,7 @@
-"""Connector edges against a recording stand-in: options passed to Kafka and Delta readers/writers."""
+"""Connector edges against a recording stand-in: options passed to Kafka and Delta readers/writers.
+
+Broker addresses and bucket paths below are made up for the tests; nothing is contacted.
+"""
 
 from nestflow.sources.change_log import delta_change_feed
 from nestflow.sources.outbox import write_to_kafka
