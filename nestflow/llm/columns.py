@@ -18,6 +18,11 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER)
 
 
+def run_hashes(words: Column, n: int) -> Column:
+    """For each word, the hash of the ``n`` words from there on, or of those left at the end."""
+    return F.transform(words, lambda word, i: F.xxhash64(word, *(F.get(words, i + j) for j in range(1, n))))
+
+
 def spans(text: Column, pattern: str, kept=None) -> Column:
     """Where a pattern matches: ``(first, last, match)`` per match from left to right, without overlaps.
 

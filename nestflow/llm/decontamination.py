@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestflow.llm.columns import bind, lower_ascii, spans
+from nestflow.llm.columns import bind, lower_ascii, run_hashes, spans
 from nestflow.llm.tables import read, save
 
 SPAN = 13            # item words in a row that count as a shared passage
@@ -28,34 +28,26 @@ def words(text: Column) -> Column:
     return F.filter(parts, lambda w: w != "")
 
 
-def grams(w: Column, n: int) -> Column:
-    """The hash of each run of ``n`` words; none if there are fewer words."""
-    return F.when(F.size(w) >= n, F.transform(F.sequence(F.lit(1), F.size(w) - (n - 1)),
-                                              lambda i: F.xxhash64(F.lit(n), F.slice(w, i, n)))
-                  ).otherwise(F.array().cast("array<bigint>"))
-
-
 def winnow(hashes: Column) -> Column:
-    """``(hash, at)`` of the smallest hash in each window, the leftmost if tied; none for shorter texts.
+    """``(hash, at)`` of the smallest hash in each window, the leftmost if tied.
 
     The upper half of a hash and its position share one long, so that the smallest long of a
-    window is its smallest hash at its leftmost place.
+    window is its smallest hash at its leftmost place. Windows cut off by the end of the text add a few more.
     """
     def kept(h: Column) -> Column:
         ranked = F.transform(h, lambda x, i: x.bitwiseAND(F.lit(-1 << 32)).bitwiseOR(i.cast("long")))
         smallest = bind(ranked, lambda r: F.array_distinct(F.transform(
-            F.sequence(F.lit(1), F.size(r) - (WINDOW - 1)), lambda i: F.array_min(F.slice(r, i, WINDOW)))))
+            r, lambda x, i: F.least(x, *(F.get(r, i + j) for j in range(1, WINDOW))))))
         return F.transform(smallest, lambda x: bind(
             x.bitwiseAND(F.lit((1 << 32) - 1)).cast("int"), lambda i: F.struct(F.get(h, i).alias("hash"), i.alias("at"))))
 
-    return bind(hashes, lambda h: F.when(F.size(h) >= WINDOW, kept(h)))
+    return bind(hashes, kept)
 
 
 def marks(w: Column, short: list[int]) -> Column:
     """A text's fingerprints: the winnowed ones, and every run of words as long as some short item."""
-    whole = F.coalesce(winnow(grams(w, GRAM)), F.array().cast("array<struct<hash:bigint,at:int>>"))
-    runs = [F.transform(grams(w, n), lambda h, i: F.struct(F.bitwise_not(h).alias("hash"), i.alias("at"))) for n in short]
-    return F.concat(whole, *runs) if runs else whole
+    runs = [F.transform(run_hashes(w, n), lambda h, i: F.struct(F.bitwise_not(h).alias("hash"), i.alias("at"))) for n in short]
+    return F.concat(winnow(run_hashes(w, GRAM)), *runs)
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -69,8 +61,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     items = save(benchmark.select(F.col(item_col).alias("item_id"), words(F.col(item_text_col)).alias("item"))
                  .where(F.size("item") > 0), "items")
     short = sorted(r.n for r in items.where(F.size("item") < SPAN).select(F.size("item").alias("n")).distinct().collect())
-    own = F.when(F.size("item") >= SPAN, winnow(grams(F.col("item"), GRAM))).otherwise(
-        F.array(F.struct((F.bitwise_not(F.xxhash64(F.size("item"), F.col("item")))).alias("hash"), F.lit(0).alias("at"))))
+    whole = F.get(run_hashes(F.col("item"), SPAN), F.lit(0))
+    own = F.when(F.size("item") >= SPAN, winnow(run_hashes(F.col("item"), GRAM))).otherwise(
+        F.array(F.struct(F.bitwise_not(whole).alias("hash"), F.lit(0).alias("at"))))
     item_marks = save(items.select("item_id", F.size("item").alias("n"), F.explode(own).alias("m"))
                       .select("item_id", "n", "m.hash", F.col("m.at").alias("item_at")), "item-marks")
 

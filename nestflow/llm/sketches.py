@@ -8,11 +8,10 @@ text has. Below ``SIZE`` shingles every figure is exact.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nestflow.llm.columns import bind, lower_ascii
-from nestflow.llm.tables import read, save
+from nestflow.llm.columns import bind, lower_ascii, run_hashes
 
 SIZE = 128
 SHINGLE = 5
@@ -26,9 +25,7 @@ def sketch(text: Column, width: int = SHINGLE, size: int = SIZE) -> Column:
     is one shingle; null texts and texts without words have an empty sketch.
     """
     def hashed(words: Column) -> Column:
-        return F.when(F.size(words) > width, F.transform(
-            F.sequence(F.lit(1), F.size(words) - (width - 1)), lambda i: F.xxhash64(F.slice(words, i, width))
-        )).when(F.size(words) > 0, F.array(F.xxhash64(words))).otherwise(F.array().cast("array<bigint>"))
+        return F.slice(run_hashes(words, width), 1, F.greatest(F.size(words) - (width - 1), F.lit(1)))
 
     words = F.array_remove(F.split(lower_ascii(text), SPACES), "")
     return smallest(bind(words, hashed), size)
@@ -66,20 +63,6 @@ def printed(a: Column) -> Column:
     return F.base64(F.unhex(F.array_join(F.transform(a, lambda h: F.lpad(F.hex(h), 16, "0")), "")))
 
 
-def following(ids: DataFrame) -> DataFrame:
-    """Each id with the next larger one; the largest is followed by the smallest.
-
-    Rows are ordered within ranges; only the first id of each range is compared across ranges.
-    """
-    ranged = save(ids.repartitionByRange("id").select("id", F.spark_partition_id().alias("part")), "ranges")
-    within = ranged.withColumn("next", F.lead("id").over(Window.partitionBy("part").orderBy("id")))
-    firsts = ranged.groupBy("part").agg(F.min("id").alias("first"))
-    whole = Window.orderBy("part")
-    after = firsts.select("part", F.coalesce(F.lead("first").over(whole), F.min("first").over(
-        whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("after"))
-    return within.join(after, "part").select("id", F.coalesce("next", "after").alias("next"))
-
-
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``sketch`` and estimated ``n_shingles`` of every row; repeated rows stay repeated."""
     return (docs.select(F.col(id_col).alias("doc_id"), F.explode(F.array(sketch(F.col(text_col)))).alias("sketch"))
@@ -92,28 +75,3 @@ def merge_fingerprints(parts: DataFrame, id_col: str = "doc_id", sketch_col: str
     ranked = Window.partitionBy("doc_id").orderBy("hash")
     return (hashes.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= SIZE)
             .groupBy("doc_id").agg(F.sort_array(F.collect_list("hash")).alias("sketch")))
-
-
-def fingerprints_under_edits(spark: SparkSession, root: str) -> DataFrame:
-    """How well fingerprints tell an edited document from another one.
-
-    The last quarter of each document is replaced by the start of the next document (by id, the first
-    after the last). Each row has the fingerprints of the text before and after, how alike they are, and how
-    like the next document's fingerprint the first one is.
-    """
-    docs = read(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    order = following(docs.select(F.col("doc_id").alias("id")))
-    lengths = docs.select("doc_id", F.length("text").cast("long").alias("n_chars"))
-    order = save(order.join(lengths, order.id == lengths.doc_id).select(
-        "id", "next", "n_chars", F.floor(F.col("n_chars") / 4).cast("int").alias("cut")), "document-order")
-    donors = docs.join(order, docs.doc_id == order.next).select(
-        "id", "n_chars", "cut", F.expr("substring(text, 1, cut)").alias("piece"), sketch(F.col("text")).alias("next_sketch"))
-    edited = F.concat(F.expr("substring(text, 1, n_chars - cut)"), "piece")
-    rows = (docs.join(donors, docs.doc_id == donors.id)
-            .select("doc_id", "n_chars", "next_sketch", F.explode(F.array(F.struct(
-                F.sha2(edited, 256).alias("sha"), sketch(F.col("text")).alias("own"), sketch(edited).alias("edited")))).alias("x")))
-    return rows.select(
-        "doc_id", "n_chars", F.col("x.sha").alias("edited_sha256"), printed(F.col("x.own")).alias("fingerprint"),
-        printed(F.col("x.edited")).alias("edited_fingerprint"),
-        resemblance(F.col("x.own"), F.col("x.edited")).alias("near_edited"),
-        resemblance(F.col("x.own"), F.col("next_sketch")).alias("near_next"))
