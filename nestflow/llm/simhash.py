@@ -156,3 +156,16 @@ def near_duplicates(docs: DataFrame, width: int, max_distance: int = MAX_DISTANC
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of all documents: 3-word shingles, at most 2 different bits."""
     return near_duplicates(read(spark, root, "documents"), width=3)
+
+
+def drop_near_duplicates(docs: DataFrame, width: int, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """The document with the smallest id of each near-duplicate group, with all its columns.
+
+    Rows that repeat an id count as one document. Documents without an id can't be told apart and all stay.
+    """
+    groups = near_duplicates(docs, width, max_distance)
+    kept = save(groups.where("doc_id = component_id").groupBy("component_id").agg(F.count(F.lit(1)).alias("n")), "kept")
+    same = F.col("doc_id") == F.col("component_id")
+    once = docs.join(kept.where("n = 1"), same, "left_semi")
+    repeated = docs.join(kept.where("n > 1"), same, "left_semi").dropDuplicates(["doc_id"])
+    return once.unionByName(repeated).unionByName(docs.where("doc_id is null"))
