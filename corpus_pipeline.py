@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nestflow.llm.decontamination import contamination
 from nestflow.llm.mixing import mix_sources
-from nestflow.llm.quality import resample
+from nestflow.llm.resampling import resample
 from nestflow.llm.secret_scan import mask_secrets
 from nestflow.llm.simhash import drop_near_duplicates
 from nestflow.llm.tables import read, save
