@@ -75,7 +75,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
     # Lay each item over its document and compare word by word.
     start, skipped = F.greatest(F.col("hit.offset"), F.lit(0)), F.greatest(-F.col("hit.offset"), F.lit(0))
-    laid = (texts.join(found, texts.doc_id.eqNullSafe(found.found_id))
+    # The documents found grow with the corpus, so this is planned as a shuffle join at every size.
+    laid = (texts.join(found.hint("merge"), texts.doc_id.eqNullSafe(found.found_id))
             .select("doc_id", F.explode(bind(words(F.col("text")), lambda w: F.transform("hits", lambda hit: F.struct(
                 hit.alias("hit"), F.slice(w, F.greatest(hit["offset"], F.lit(0)) + 1,
                                           hit["n"] - F.greatest(-hit["offset"], F.lit(0))).alias("part"))))).alias("x"))
