@@ -105,13 +105,13 @@ def resample(docs: DataFrame, labels: DataFrame, seed: int = SEED, id_col: str =
     cut = best_cut(tried["w"].to_numpy(), tried["good"].to_numpy(bool)) if target.any() else -np.inf
 
     key = F.xxhash64(F.col(id_col), F.col(text_col))
-    scored = save(docs.select(key.alias("key"), weigh(F.col(text_col)).alias("log_weight")), "weights")
+    scored = save(docs.select(F.lit(0).alias("grp"), key.alias("key"), weigh(F.col(text_col)).alias("log_weight")), "weights")
     uniform = (position(F.col("key"), seed=seed) + F.lit(0.5)) / F.lit(2.0 ** 63)
-    ranked = scored.select("key", "log_weight", highest_first(F.col("log_weight") - F.log(-F.log(uniform))).alias("pos"))
+    ranked = scored.select("grp", "key", "log_weight", highest_first(F.col("log_weight") - F.log(-F.log(uniform))).alias("pos"))
     k = scored.where(F.col("log_weight") >= F.lit(cut)).count()
     n = scored.count()
     budgets = docs.sparkSession.createDataFrame([(0, k, n)], "grp int, budget long, items long")
-    last = cut_at_budget(ranked.select(F.lit(0).alias("grp"), "pos", F.lit(1).alias("amount")), budgets).first()
+    last = cut_at_budget(ranked.select("grp", "pos", F.lit(1).alias("amount")), budgets).first()
     chosen = save(ranked.select("key", "log_weight", (F.col("pos") <= F.lit(last.cut if last else -1)).alias("chosen")).distinct(), "chosen")
     rows = docs.drop("log_weight", "chosen").select(F.struct("*").alias("row"), key.alias("key"))
     return rows.join(chosen, "key").select("row.*", "log_weight", "chosen")

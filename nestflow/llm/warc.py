@@ -15,7 +15,6 @@ import struct
 import zlib
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark import TaskContext
@@ -35,8 +34,13 @@ GZIP_WITH_EXTRA = b"\x1f\x8b\x08\x04\0\0\0\0\0\xff"
 LENGTH_FIELD = b"sl\x04\0"           # gzip extra field that holds the member's whole length
 
 
-def digest(payload: bytes) -> str:
-    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
+def opened(folder: str) -> tuple[pafs.FileSystem, str]:
+    """The file system of a folder, given as a URI or a local path, and the folder's path in it."""
+    return pafs.FileSystem.from_uri(folder) if re.match(r"\w+:", folder) else (pafs.LocalFileSystem(), folder)
+
+
+def base32(sha1: bytes) -> str:
+    return base64.b32encode(sha1).decode()
 
 
 def gzip_member(data: bytes) -> bytes:
@@ -63,13 +67,13 @@ def record(record_id: str, uri: str | None, payload: bytes, payload_digest: str,
 
 
 def write_warc(pages: DataFrame, folder: str, date: str) -> int:
-    """Write ``record_id, uri, payload, payload_digest, refers_to`` rows to ``folder``; returns the number of records.
+    """Write ``record_id, uri, payload, sha1, refers_to`` rows (``sha1`` of the payload, in hexadecimal) to ``folder``; returns the number of records.
 
     Each task writes one file under a name of its own and renames it when it is whole, so a task that is
     run again replaces its file. Every payload is compressed alone.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, at = pafs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (pafs.LocalFileSystem(), folder)
+        files, at = opened(folder)
         context, n = TaskContext.get(), 0
         name = f"{at}/part-{context.partitionId():06d}.warc.gz"
         files.create_dir(at, recursive=True)
@@ -77,12 +81,13 @@ def write_warc(pages: DataFrame, folder: str, date: str) -> int:
         with files.open_output_stream(unfinished, compression=None) as out:
             for batch in batches:
                 for row in batch.to_pylist():
-                    out.write(gzip_member(record(row["record_id"], row["uri"], row["payload"], row["payload_digest"], row["refers_to"], date)))
+                    out.write(gzip_member(record(row["record_id"], row["uri"], row["payload"], base32(bytes.fromhex(row["sha1"])),
+                                                 row["refers_to"], date)))
                     n += 1
         files.move(unfinished, name)
         yield pa.RecordBatch.from_pydict({"n": [n]})
 
-    rows = pages.select("record_id", "uri", "payload", "payload_digest", "refers_to")
+    rows = pages.select("record_id", "uri", "payload", "sha1", "refers_to")
     return rows.mapInArrow(write, "n long").agg(F.sum("n")).first()[0] or 0
 
 
@@ -158,18 +163,15 @@ class WarcReader(DataSourceReader):
             return value.startswith(given) if kind == "StringStartsWith" else value in given if kind == "In" else value == given
         return all(holds(row[column], kind, given) for column, kind, given in self.tests)
 
-    def _files(self):
-        return pafs.FileSystem.from_uri(self.path) if re.match(r"\w+:", self.path) else (pafs.LocalFileSystem(), self.path)
-
     def partitions(self):
-        files, at = self._files()
+        files, at = opened(self.path)
         found = files.get_file_info(pafs.FileSelector(at, allow_not_found=True))
         return [InputPartition(x.path) for x in sorted(found, key=lambda x: -x.size) if x.path.endswith((".warc", ".warc.gz"))]
 
     def read(self, partition):
         if partition is None or partition.value is None:
             return
-        with self._files()[0].open_input_file(partition.value) as file:
+        with opened(self.path)[0].open_input_file(partition.value) as file:
             offset = 0
             while not (member := Member(file, offset)).empty:
                 headers, start = member.header()
@@ -190,7 +192,7 @@ class WarcReader(DataSourceReader):
         size = parse_headers(http).get("content-length")
         if row["record_type"] == "revisit":
             return size and int(size), None, None
-        return (int(size) if size else len(payload), row["payload_digest"] and digest(payload) == row["payload_digest"],
+        return (int(size) if size else len(payload), row["payload_digest"] and base32(hashlib.sha1(payload).digest()) == row["payload_digest"],
                 payload if self.payload == "keep" else None)
 
 
@@ -219,17 +221,13 @@ def archive_pages(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:0
 
     The payload is the html in UTF-8; null counts as empty. Page ids must be unique.
     """
-    @F.pandas_udf("string")
-    def digests(html: pd.Series) -> pd.Series:
-        return html.map(lambda text: digest(text.encode("utf-8", "replace")))
-
-    texts = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn("payload_digest", digests("html"))
-    repeated = save(texts.groupBy("payload_digest").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n"))
+    texts = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn("sha1", F.sha1("html"))
+    repeated = save(texts.groupBy("sha1").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n"))
                     .where("n > 1").drop("n"), "repeated-payloads")
     urn = F.lit("urn:page:")
-    rows = texts.join(repeated, "payload_digest", "left").select(
+    rows = texts.join(repeated, "sha1", "left").select(
         F.concat(urn, "page_id").alias("record_id"), F.col("url").alias("uri"), F.encode("html", "utf-8").alias("payload"),
-        "payload_digest", F.when(F.col("first") != F.col("page_id"), F.concat(urn, "first")).alias("refers_to"))
+        "sha1", F.when(F.col("first") != F.col("page_id"), F.concat(urn, "first")).alias("refers_to"))
     return write_warc(rows, folder, date)
 
 
