@@ -165,7 +165,8 @@ def drop_near_duplicates(docs: DataFrame, width: int, max_distance: int = MAX_DI
     """
     groups = near_duplicates(docs, width, max_distance)
     kept = save(groups.where("doc_id = component_id").groupBy("component_id").agg(F.count(F.lit(1)).alias("n")), "kept")
-    same = F.col("doc_id") == F.col("component_id")
-    once = docs.join(kept.where("n = 1"), same, "left_semi")
-    repeated = docs.join(kept.where("n > 1"), same, "left_semi").dropDuplicates(["doc_id"])
+    single, several = kept.where("n = 1"), kept.where("n > 1")
+    # Nearly all documents stay, so this is planned as a shuffle join at every size.
+    once = docs.join(single.hint("merge"), docs.doc_id == single.component_id, "left_semi")
+    repeated = docs.join(several, docs.doc_id == several.component_id, "left_semi").dropDuplicates(["doc_id"])
     return once.unionByName(repeated).unionByName(docs.where("doc_id is null"))

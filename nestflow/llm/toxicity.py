@@ -115,7 +115,7 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 5) -> Model:
 
 def fit(docs: DataFrame, labels: DataFrame, usable: Column) -> Model:
     """Train on a bounded sample of labelled documents, drawn by hash from the rows where ``usable`` holds."""
-    known = docs.where(usable).join(labels.select("doc_id", "toxic"), "doc_id").where(
+    known = docs.where(usable).select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id").where(
         F.col("toxic").isNotNull() & F.col("text").isNotNull() & (F.length("text") <= TRAIN_CHARS)).select("doc_id", "text", "toxic")
     sample = pd.concat([known.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAIN_ROWS).toPandas()
                         for c in (0, 1)])
