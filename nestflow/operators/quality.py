@@ -54,6 +54,9 @@ def dangling_reference_report(spark: SparkSession, root: str) -> DataFrame:
                      for t, c, k in FOREIGN_KEYS])
     # count per value first: hot values combine map-side and the join sees each value once
     per_value = values.groupBy("table_name", "column_name", "kind", "value").agg(F.count(F.lit(1)).alias("n"))
+    # a foreign key of an empty table still gets its row
+    none = spark.createDataFrame([(t, c, k, None, 0) for t, c, k in FOREIGN_KEYS], per_value.schema)
+    per_value = per_value.unionByName(none)
     targets = target_ids(tables).withColumnRenamed("id", "_target").withColumnRenamed("kind", "_tkind")
     j = per_value.join(targets, (per_value["kind"] == targets["_tkind"]) & (per_value["value"] == targets["_target"]),
                        "left")
@@ -65,7 +68,7 @@ def dangling_reference_report(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.when(dangling, 1)).cast("bigint").alias("dangling_values"))
 
 
-REPORTED_TABLES = PROFILE_TABLES[:7] + ("professions", "tags", "lookups", "change_feed", "feed_cursor")
+REPORTED_TABLES = PROFILE_TABLES + ("change_feed", "feed_cursor")
 
 
 def duplicate_rows_report(spark: SparkSession, root: str, names=REPORTED_TABLES) -> DataFrame:
@@ -77,7 +80,7 @@ def duplicate_rows_report(spark: SparkSession, root: str, names=REPORTED_TABLES)
         first = df.columns[0]
         grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
         parts.append(grouped.agg(
-            F.sum("_n").alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows"),
+            F.coalesce(F.sum("_n"), F.lit(0)).alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows"),
             F.countDistinct(F.col(first)).alias("distinct_first"),
             F.coalesce(F.sum(F.when(F.col(first).isNull(), F.col("_n"))), F.lit(0)).alias("null_first"))
             .select(F.lit(name).alias("table_name"), *[F.col(c).cast("bigint") for c in

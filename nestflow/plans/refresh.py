@@ -11,10 +11,12 @@ resend of the same batch.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from nestflow.config import (ACCOUNT_KEY_SQL, BROADCAST_MAX_ROWS, DEFAULT_TOPIC, POLLED_SOURCES, new_run_folder,
                              saved_cursors_sql)
@@ -95,24 +97,36 @@ class RefreshJob:
             self._dims = small_dimensions(self.tables)
         return self._dims
 
-    def change_log(self) -> tuple[DataFrame, set]:
-        """The change rows of the readable feeds, and the set of feeds that could not be read."""
+    def touched(self, changes: DataFrame, ranges: dict) -> DataFrame:
+        """One row per feed and account in range, with its change rows: small, reused, lineage cut."""
+        return (keyed_changes(changes.where(in_ranges(ranges)), self.sources).groupBy("source", "account_id")
+                .agg(F.count(F.lit(1)).alias("rows"), F.max("_commit_version").alias("max_version"))
+                .checkpoint())
+
+    def change_log(self, ranges: dict) -> tuple[DataFrame, DataFrame, set]:
+        """The change rows of the readable feeds, what they touch in range, and the feeds that could not be read.
+
+        With a table per feed, each is read in a step of its own, so a missing table and a corrupt file
+        both cost only their own feed.
+        """
         if not self.feed_tables:
-            return self.tables["change_feed"], set()
-        frames, failed = [], set()
+            changes = self.tables["change_feed"]
+            return changes, self.touched(changes, ranges), set()
+        frames, parts, failed = [], [], set()
         for source in self.sources:
             try:
                 df = self.spark.read.parquet(self.feed_tables[source]).where(F.col("source") == F.lit(source))
-                df.schema  # resolves the table now, so a missing feed fails here and alone
+                parts.append(self.touched(df, {source: ranges[source]}))
                 frames.append(df)
-            except (AnalysisException, KeyError):
+            except (PySparkException, Py4JJavaError, KeyError):
                 failed.add(source)
         if not frames:
-            return self.tables["change_feed"].limit(0), failed
+            nothing = self.tables["change_feed"].limit(0)
+            return nothing, self.touched(nothing, ranges), failed
         out = frames[0]
         for df in frames[1:]:
             out = out.unionByName(df, allowMissingColumns=True)
-        return out, failed
+        return out, reduce(DataFrame.unionByName, parts), failed
 
     # ------------------------------------------------------------ one cycle
     def plan(self) -> CyclePlan:
@@ -123,15 +137,9 @@ class RefreshJob:
         """
         self.tables = self.tables.fresh()
         saved, top = self.cursor_log.read(self.sources)
-        changes, failed = self.change_log()
+        changes, touched, failed = self.change_log({s: (c + 1, c + self.batch_size) for s, c in saved.items()})
         cursors = {s: c for s, c in saved.items() if s not in failed}
-        b = self.batch_size
-        ranges = {s: (c + 1, c + b) for s, c in cursors.items()}
-        rows = keyed_changes(changes.where(in_ranges(ranges)), self.sources)
-        # one row per (feed, account) in range: small, reused for figures and keys, lineage cut
-        touched = (rows.groupBy("source", "account_id")
-                   .agg(F.count(F.lit(1)).alias("rows"), F.max("_commit_version").alias("max_version"))
-                   .checkpoint())
+        ranges = {s: (c + 1, c + self.batch_size) for s, c in cursors.items()}
         stats = {r["source"]: r for r in touched.groupBy("source").agg(
             F.sum("rows").alias("change_rows"),
             F.max("max_version").alias("max_read"),
@@ -186,7 +194,8 @@ class RefreshJob:
             raise StopAfterPublish(f"stopped after publishing batch {plan.batch_id}")
         if published or plan.moved:
             self.cursor_log.append({plan.batch_id: plan.cursor_after})
-        self.write_audit(plan.audit)
+        if published or plan.moved or any(row[4] for row in plan.audit):      # an idle cycle writes nothing
+            self.write_audit(plan.audit)
         return plan, published
 
     def write_audit(self, audit: list) -> None:
@@ -224,15 +233,22 @@ class RefreshJob:
         finals = (steps.where(F.col("version").isNull()).groupBy("source")
                   .agg(F.max("cycle").alias("k"), F.max_by("cursor", "cycle").alias("final")))
         total = finals.agg(F.max("k")).first()[0]
+        idle = [s for s in self.sources if s not in {r["source"] for r in finals.select("source").collect()}]
+        if idle:
+            # nothing lies above an idle feed's cursor, so it ends at the feed's head, also if it was saved too high
+            heads = {r["source"]: r["head"] for r in changes.where(F.col("source").isin(idle)).groupBy("source")
+                     .agg(F.max("_commit_version").alias("head")).collect()}
+            capped = {s: int(heads.get(s) or 0) for s in idle}
         if not total:
+            if idle and any(cursors[s] != capped[s] for s in idle):
+                self.cursor_log.append({top + 1: capped})
             return self.spark.createDataFrame([], "cycle bigint, key string, value string")
         # feeds that finish early keep their final cursor for the remaining cycles
         fill = finals.where(F.col("k") < total).select(
             "source", F.explode(F.sequence(F.col("k") + 1, F.lit(total))).alias("cycle"), F.col("final").alias("cursor"))
-        idle = [s for s in self.sources if s not in {r["source"] for r in finals.select("source").collect()}]
         cursor_rows = steps.where(F.col("version").isNull()).select("source", "cycle", "cursor").unionByName(fill)
         if idle:
-            idle_df = self.spark.createDataFrame([(s, cursors[s]) for s in idle], "source string, cursor bigint")
+            idle_df = self.spark.createDataFrame(list(capped.items()), "source string, cursor bigint")
             cursor_rows = cursor_rows.unionByName(
                 idle_df.select("source", F.explode(F.sequence(F.lit(1), F.lit(total))).alias("cycle"), "cursor"))
         read = steps.where(F.col("version").isNotNull()).select(
@@ -246,7 +262,7 @@ class RefreshJob:
         messages = profile_messages(self.tables, keys, self.dimensions())
         out = (cycle_keys.join(messages, cycle_keys["account_id"] == messages["key"])
                .select((F.col("cycle") + F.lit(top)).alias("batch_id"), "key", "value"))
-        self.outbox.write(out, None)
+        self.outbox.write(out.checkpoint(), None, range(top + 1, top + int(total) + 1))
         if stop_after_publish:
             raise StopAfterPublish("stopped after publishing the catch-up batches")
         self.cursor_log.append_frame(cursor_rows.select((F.col("cycle") + F.lit(top)).alias("batch_id"),

@@ -1,7 +1,8 @@
 """Where messages go: a Parquet outbox partitioned by batch id, or a Kafka topic.
 
 Writing a batch replaces exactly that batch's partition (dynamic partition overwrite), so a
-replayed batch ends up stored once. The Kafka writer needs the Spark Kafka connector on the
+replayed batch ends up stored once. Each batch also gets a marker row without a topic, which readers
+leave out: so a batch that has become empty still replaces what it held before. The Kafka writer needs the Spark Kafka connector on the
 class path; it is a thin pass-through.
 """
 
@@ -23,11 +24,11 @@ class Outbox:
     folder: str
     topic: str = DEFAULT_TOPIC
 
-    def write(self, messages: DataFrame, batch_id=None) -> None:
+    def write(self, messages: DataFrame, batch_id=None, batches: range | None = None) -> None:
         """Store ``(key, value)`` rows under ``batch_id``, replacing what that batch held.
 
         ``batch_id`` may also be a column of ``messages`` (pass None), to publish several batches
-        in one write.
+        in one write; ``batches`` then names all batches to replace, those without messages included.
         """
         if batch_id is None:
             # several batches: range-partition so each task holds about one batch and writes one
@@ -35,14 +36,20 @@ class Outbox:
             out = messages.repartitionByRange("batch_id", "key")
         else:
             out = messages.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-        (out.select(F.lit(self.topic).alias("topic"), "key", "value", F.col("batch_id").cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            batches = range(int(batch_id), int(batch_id) + 1)
+        rows = out.select(F.lit(self.topic).alias("topic"), "key", "value", F.col("batch_id").cast("bigint"))
+        if batches:
+            text = F.lit(None).cast("string")
+            rows = rows.unionByName(self.spark.range(batches.start, batches.stop, numPartitions=1).select(
+                text.alias("topic"), text.alias("key"), text.alias("value"), F.col("id").alias("batch_id")))
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.folder))
 
     def read(self) -> DataFrame:
         if not path_exists(self.spark, self.folder):
             return self.spark.createDataFrame([], OUTBOX_SCHEMA)
-        return self.spark.read.schema(OUTBOX_SCHEMA).parquet(self.folder).select("topic", "batch_id", "key", "value")
+        rows = self.spark.read.schema(OUTBOX_SCHEMA).parquet(self.folder)
+        return rows.where(F.col("topic").isNotNull()).select("topic", "batch_id", "key", "value")
 
     def batch(self, batch_id: int) -> DataFrame:
         return self.read().where(F.col("batch_id") == F.lit(int(batch_id)))
