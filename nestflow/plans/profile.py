@@ -121,6 +121,20 @@ def sized_messages(profiles: DataFrame) -> DataFrame:
     return msgs.select("key", utf8_length(F.col("value")).cast("bigint").alias("value_bytes"), "elements")
 
 
+def profile_message_size_by_branch(spark: SparkSession, root: str) -> DataFrame:
+    """Per message, its bytes, those of each array in it, and the name of the longest array (the first if tied)."""
+    names = {"account_info": "account_info", "tags": "tags", "individual_course_or_training": "courses",
+             "individual_education": "educations", "individual_experience": "experiences"}
+    order = [b.name for b in PROFILE.branches]
+    around = {name: len(f'{{"{name}":}}') for name in order}
+    sizes = [(utf8_length(json_value(F.struct(F.col(name)))) - around[name]).cast("bigint").alias(names[name]) for name in order]
+    whole = utf8_length(json_value(F.struct(*map(F.col, order)))).cast("bigint")
+    sized = build_profiles(TableSet(spark, root)).select(F.col("account_id").alias("key"), whole.alias("message_bytes"), *sizes)
+    longest = F.greatest(*(names[name] for name in order))
+    largest = F.coalesce(*(F.when(F.col(names[name]) == longest, F.lit(name)) for name in order))
+    return sized.withColumn("largest", largest)
+
+
 def largest_messages(spark: SparkSession, root: str, top: int = 20) -> DataFrame:
     """The ``top`` largest profile messages by UTF-8 size; ties by key. A top-k, not a sample."""
     sized = sized_messages(build_profiles(TableSet(spark, root)))

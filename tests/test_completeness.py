@@ -1,12 +1,13 @@
 """Jobs that must not lose data or rows: made-up tables with late commits, empty batches, corrupt files and empty tables."""
 
+import json
 import os
 
 import pytest
 
 from nestflow.config import POLLED_SOURCES, new_run_folder
 from nestflow.operators import quality
-from nestflow.plans import delivery, refresh
+from nestflow.plans import delivery, profile, refresh
 from nestflow.sources.outbox import Outbox
 from nestflow.sources.tables import TableSet
 from tests.helpers import change_row, write_tables
@@ -90,3 +91,12 @@ def test_reports_cover_empty_tables(spark, scratch):
     assert set(references.values()) == {(0, 0, 0, 0)}
     rows = {r.table_name: tuple(r)[1:] for r in quality.duplicate_rows_report(spark, scratch).collect()}
     assert rows.pop("user_tag") == (1, 1, 1, 0) and set(rows.values()) == {(0, 0, 0, 0)}
+
+
+def test_branch_sizes_are_those_in_the_message(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    messages = {r.key: json.loads(r.value) for r in delivery.full_profile_backfill(spark, folder).collect()}
+    for row in profile.profile_message_size_by_branch(spark, folder).collect():
+        sizes = {name: len(json.dumps(array, ensure_ascii=False, separators=(",", ":")).encode()) for name, array in messages[row.key].items()}
+        assert tuple(row)[2:7] == tuple(sizes.values()) and row.message_bytes == sum(sizes.values()) + 107
+        assert row.largest == max(sizes, key=sizes.get)
