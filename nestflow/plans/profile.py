@@ -166,12 +166,10 @@ LOOKUP_FIELDS = (
 )
 
 
-def shown_lookup_ids(tables, broadcast, keys: DataFrame | None = None, kinds=None) -> DataFrame:
+def shown_lookup_ids(tables, broadcast, keys: DataFrame | None = None) -> DataFrame:
     """Distinct ``(lookup, id, account_id)``: which lookup ids each account's document shows."""
     parts = []
     for name, ref, kind in LOOKUP_FIELDS:
-        if kinds is not None and kind not in kinds:
-            continue
         b = branch(name)
         rows = branch_rows(tables, b, keys, broadcast)
         col = ref.replace(".", "__")

@@ -6,10 +6,15 @@ those accounts' profiles from the current tables, writes the messages to the out
 cycle's batch id and only then appends the new cursors in one write. A replayed batch id
 replaces its outbox partition, so a stop between publish and cursor save causes a harmless
 resend of the same batch.
+
+Feeds are read from one change log, or each from its own table in Parquet or Delta format. Messages go to
+the outbox, or to any other sink with its ``write(messages, batch_id)``, such as a Kafka topic.
 """
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -24,13 +29,13 @@ from nestflow.functions.broadcast import bounded_broadcast, fits
 from nestflow.functions.pandas_steps import walk_cycles
 from nestflow.operators.nest import scope
 from nestflow.plans.profile import PROFILE_MESSAGES_CTE, profile_messages, small_dimensions
-from nestflow.sources.change_log import above, in_ranges, keyed_changes
+from nestflow.sources.change_log import DeltaFeed, LoggedFeeds, keyed_changes
 from nestflow.sources.cursors import CursorLog
-from nestflow.sources.outbox import Outbox
+from nestflow.sources.outbox import KafkaTopic, Outbox
 from nestflow.sources.tables import TableSet
 
 AUDIT_SCHEMA = ("batch_id bigint, source string, cursor_before bigint, cursor_after bigint, change_rows bigint, "
-                "null_keys bigint, distinct_keys bigint, published bigint")
+                "null_keys bigint, distinct_keys bigint, published bigint, readable boolean")
 
 
 class StopAfterPublish(RuntimeError):
@@ -43,7 +48,6 @@ class CyclePlan:
 
     batch_id: int
     cursors: dict
-    ranges: dict
     cursor_after: dict
     audit: list
     keys: DataFrame
@@ -76,6 +80,9 @@ class RefreshJob:
     topic: str = DEFAULT_TOPIC
     # optional per-feed change tables {source: path}; by default every feed is read from change_feed
     feed_tables: dict | None = None
+    feed_format: str = "parquet"          # or "delta": the tables' own change data feeds
+    # where messages go; by default the outbox in the state folder
+    sink: Outbox | KafkaTopic | None = None
     # position of a feed with no saved cursor
     start_version: int = 0
     _dims: frozenset | None = field(default=None, repr=False)
@@ -97,36 +104,41 @@ class RefreshJob:
             self._dims = small_dimensions(self.tables)
         return self._dims
 
-    def touched(self, changes: DataFrame, ranges: dict) -> DataFrame:
-        """One row per feed and account in range, with its change rows: small, reused, lineage cut."""
-        return (keyed_changes(changes.where(in_ranges(ranges)), self.sources).groupBy("source", "account_id")
-                .agg(F.count(F.lit(1)).alias("rows"), F.max("_commit_version").alias("max_version"))
-                .checkpoint())
-
-    def change_log(self, ranges: dict) -> tuple[DataFrame, DataFrame, set]:
-        """The change rows of the readable feeds, what they touch in range, and the feeds that could not be read.
-
-        With a table per feed, each is read in a step of its own, so a missing table and a corrupt file
-        both cost only their own feed.
-        """
+    def open_feeds(self, sources: tuple) -> LoggedFeeds | DeltaFeed:
         if not self.feed_tables:
-            changes = self.tables["change_feed"]
-            return changes, self.touched(changes, ranges), set()
-        frames, parts, failed = [], [], set()
-        for source in self.sources:
+            return LoggedFeeds(self.tables["change_feed"])
+        (source,) = sources
+        if self.feed_format == "delta":
+            return DeltaFeed(self.spark, source, self.feed_tables[source])
+        changes = self.spark.read.format(self.feed_format).load(self.feed_tables[source])
+        return LoggedFeeds(changes.where(F.col("source") == F.lit(source)))
+
+    def read_feeds(self, cursors: dict, steps: int | None, *by: str) -> tuple[DataFrame, dict, set]:
+        """What changed after the cursors, where feeds without changes move, and which feeds can't be read.
+
+        The changes have one row per feed, ``by`` and account: few, reused and cut from their lineage. With a
+        table per feed, each is read in a step of its own, so a missing table and a corrupt file both
+        cost only their own feed.
+        """
+        parts, idle, failed = [], {}, set()
+        for sources in [(s,) for s in self.sources] if self.feed_tables else [tuple(self.sources)]:
+            own = {s: cursors[s] for s in sources}
             try:
-                df = self.spark.read.parquet(self.feed_tables[source]).where(F.col("source") == F.lit(source))
-                parts.append(self.touched(df, {source: ranges[source]}))
-                frames.append(df)
+                feeds = self.open_feeds(sources)
+                part = (keyed_changes(feeds.after(own, steps), sources).groupBy("source", *by, "account_id")
+                        .agg(F.count(F.lit(1)).alias("rows"), F.max("_commit_version").alias("max_version"))
+                        .checkpoint())
+                found = {r["source"] for r in part.select("source").distinct().collect()}
+                idle |= feeds.idle_positions({s: c for s, c in own.items() if s not in found})
+                parts.append(part)
             except (PySparkException, Py4JJavaError, KeyError):
-                failed.add(source)
-        if not frames:
-            nothing = self.tables["change_feed"].limit(0)
-            return nothing, self.touched(nothing, ranges), failed
-        out = frames[0]
-        for df in frames[1:]:
-            out = out.unionByName(df, allowMissingColumns=True)
-        return out, reduce(DataFrame.unionByName, parts), failed
+                if not self.feed_tables:
+                    raise
+                failed |= own.keys()
+        if not parts:
+            names = "".join(f"{c} bigint, " for c in by)
+            parts = [self.spark.createDataFrame([], f"source string, {names}account_id string, rows bigint, max_version bigint")]
+        return reduce(DataFrame.unionByName, parts), idle, failed
 
     # ------------------------------------------------------------ one cycle
     def plan(self) -> CyclePlan:
@@ -135,11 +147,9 @@ class RefreshJob:
         A feed that cannot be read contributes no keys and keeps its cursor. The tables are
         opened anew, so the cycle sees the current files.
         """
-        self.tables = self.tables.fresh()
-        saved, top = self.cursor_log.read(self.sources)
-        changes, touched, failed = self.change_log({s: (c + 1, c + self.batch_size) for s, c in saved.items()})
-        cursors = {s: c for s, c in saved.items() if s not in failed}
-        ranges = {s: (c + 1, c + self.batch_size) for s, c in cursors.items()}
+        self.tables, self._dims = self.tables.fresh(), None
+        cursors, top = self.cursor_log.read(self.sources)
+        touched, idle, failed = self.read_feeds(cursors, self.batch_size)
         stats = {r["source"]: r for r in touched.groupBy("source").agg(
             F.sum("rows").alias("change_rows"),
             F.max("max_version").alias("max_read"),
@@ -154,32 +164,14 @@ class RefreshJob:
             existing = scope(self.tables["account"].select(F.col("id").alias("account_id")), "account_id", small)
             published = {r["source"]: r["n"] for r in touched.join(existing.distinct(), "account_id", "left_semi")
                          .groupBy("source").agg(F.count(F.lit(1)).alias("n")).collect()}
-        cursor_after = self._advance(changes, cursors, stats)
-        cursor_after.update({s: saved[s] for s in failed})
-        cursors = saved
+        after = cursors | idle | {s: int(r["max_read"]) for s, r in stats.items()}
         audit = []
         for s in self.sources:
             r = stats.get(s)
-            audit.append((top + 1, s, cursors[s], cursor_after[s],
+            audit.append((top + 1, s, cursors[s], after[s],
                           int(r["change_rows"]) if r else 0, int(r["null_keys"]) if r else 0,
-                          int(r["distinct_keys"]) if r else 0, int(published.get(s, 0))))
-        return CyclePlan(top + 1, cursors, ranges, cursor_after, audit, keys, bound, failed)
-
-    def _advance(self, changes: DataFrame, cursors: dict, stats: dict) -> dict:
-        """New cursor per feed: the highest version read, else one step, never past the feed's head."""
-        after = {s: int(stats[s]["max_read"]) for s in cursors if s in stats and stats[s]["max_read"] is not None}
-        idle = {s: c for s, c in cursors.items() if s not in after}
-        if idle:
-            # with nothing in (c, c+B], any newer row lies beyond c+B, so the head is above c+1
-            beyond = {r["source"] for r in changes.where(above(idle)).groupBy("source").count().collect()}
-            at_head = [s for s in idle if s not in beyond]
-            heads = {}
-            if at_head:
-                heads = {r["source"]: r["head"] for r in changes.where(F.col("source").isin(at_head))
-                         .groupBy("source").agg(F.max("_commit_version").alias("head")).collect()}
-            for s, c in idle.items():
-                after[s] = c + 1 if s in beyond else min(c + 1, int(heads.get(s) or 0))
-        return after
+                          int(r["distinct_keys"]) if r else 0, int(published.get(s, 0)), s not in failed))
+        return CyclePlan(top + 1, cursors, after, audit, keys, bound, failed)
 
     def run_cycle(self, stop_after_publish: bool = False, plan: CyclePlan | None = None) -> tuple[CyclePlan, bool]:
         """Plan, publish and commit one cycle; returns the plan and whether it published."""
@@ -188,13 +180,13 @@ class RefreshJob:
         if plan.has_keys:
             keys = bounded_broadcast(plan.keys, known_small=plan.key_bound <= BROADCAST_MAX_ROWS)
             messages = profile_messages(self.tables, keys, self.dimensions())
-            self.outbox.write(messages, plan.batch_id)
+            (self.sink or self.outbox).write(messages, plan.batch_id)
             published = True
         if stop_after_publish:
             raise StopAfterPublish(f"stopped after publishing batch {plan.batch_id}")
         if published or plan.moved:
             self.cursor_log.append({plan.batch_id: plan.cursor_after})
-        if published or plan.moved or any(row[4] for row in plan.audit):      # an idle cycle writes nothing
+        if published or plan.moved or plan.failed or any(row[4] for row in plan.audit):      # an idle cycle writes nothing
             self.write_audit(plan.audit)
         return plan, published
 
@@ -206,68 +198,55 @@ class RefreshJob:
         return self.outbox.batch(batch_id).select("key", "value")
 
     # ------------------------------------------------------------ many cycles at once
-    def catch_up(self, stop_after_publish: bool = False) -> DataFrame:
-        """Run every cycle up to the feeds' heads as one set-based plan.
+    def catch_up(self, stop_after_cycle: int | None = None) -> DataFrame:
+        """Run every cycle up to the feeds' heads, building each changed account's profile only once.
 
         Which cycle reads which commit depends only on the saved cursors and the versions present,
         so each feed's cycle sequence is computed from its distinct versions (one pandas group per
         feed, its size the number of commits, not rows). Change rows then map to cycles with one
-        join, each changed account's profile is built once, and every cycle's messages are written
-        in one outbox write under their own batch ids, followed by one cursor write holding each
-        cycle's positions. Returns ``(cycle, key, value)`` read back from the outbox.
+        join, and all messages are staged in one write. Then cycle after cycle is published under its own
+        batch id and its cursors are saved, so a restart goes on after the last finished cycle.
+        Returns the ``(cycle, key, value)`` published. A feed that cannot be read keeps its cursor.
         """
+        self.tables, self._dims = self.tables.fresh(), None
         cursors, top = self.cursor_log.read(self.sources)
-        self.tables = self.tables.fresh()
-        changes = self.tables["change_feed"]
-        tail = changes.where(above(cursors))
-        versions = tail.select("source", "_commit_version").distinct()
+        touched, idle, _ = self.read_feeds(cursors, None, "_commit_version")
         start = self.spark.createDataFrame(list(cursors.items()), "source string, _start bigint")
         b = self.batch_size
 
         def walk(pdf):
             return walk_cycles(pdf, b)
 
-        steps = (versions.join(F.broadcast(start), "source")
+        steps = (touched.select("source", "_commit_version").distinct().join(F.broadcast(start), "source")
                  .groupBy("source").applyInPandas(walk, "source string, cycle long, version long, cursor long")
                  .checkpoint())
-        finals = (steps.where(F.col("version").isNull()).groupBy("source")
-                  .agg(F.max("cycle").alias("k"), F.max_by("cursor", "cycle").alias("final")))
-        total = finals.agg(F.max("k")).first()[0]
-        idle = [s for s in self.sources if s not in {r["source"] for r in finals.select("source").collect()}]
-        if idle:
-            # nothing lies above an idle feed's cursor, so it ends at the feed's head, also if it was saved too high
-            heads = {r["source"]: r["head"] for r in changes.where(F.col("source").isin(idle)).groupBy("source")
-                     .agg(F.max("_commit_version").alias("head")).collect()}
-            capped = {s: int(heads.get(s) or 0) for s in idle}
+        # one position per feed and cycle; idle and finished feeds stay where they are
+        moves = {(r["cycle"], r["source"]): r["cursor"] for r in steps.where(F.col("version").isNull()).collect()}
+        total = max((cycle for cycle, _ in moves), default=0)
+        position = cursors | idle
         if not total:
-            if idle and any(cursors[s] != capped[s] for s in idle):
-                self.cursor_log.append({top + 1: capped})
+            if position != cursors:
+                self.cursor_log.append({top + 1: position})
             return self.spark.createDataFrame([], "cycle bigint, key string, value string")
-        # feeds that finish early keep their final cursor for the remaining cycles
-        fill = finals.where(F.col("k") < total).select(
-            "source", F.explode(F.sequence(F.col("k") + 1, F.lit(total))).alias("cycle"), F.col("final").alias("cursor"))
-        cursor_rows = steps.where(F.col("version").isNull()).select("source", "cycle", "cursor").unionByName(fill)
-        if idle:
-            idle_df = self.spark.createDataFrame(list(capped.items()), "source string, cursor bigint")
-            cursor_rows = cursor_rows.unionByName(
-                idle_df.select("source", F.explode(F.sequence(F.lit(1), F.lit(total))).alias("cycle"), "cursor"))
-        read = steps.where(F.col("version").isNotNull()).select(
-            "source", F.col("version").alias("_commit_version"), "cycle")
+        read = steps.where(F.col("version").isNotNull()).select("source", F.col("version").alias("_commit_version"), "cycle")
         read = bounded_broadcast(read, known_small=fits(read))
-        keyed = keyed_changes(tail, self.sources).join(read, ["source", "_commit_version"])
-        cycle_keys = keyed.where(F.col("account_id").isNotNull()).select("cycle", "account_id").distinct().checkpoint()
+        cycle_keys = (touched.where(F.col("account_id").isNotNull()).join(read, ["source", "_commit_version"])
+                      .select("cycle", "account_id").distinct().checkpoint())
         keys = cycle_keys.select("account_id").distinct().checkpoint()
-        n_keys = keys.count()
-        keys = bounded_broadcast(keys, known_small=n_keys <= BROADCAST_MAX_ROWS)
+        keys = bounded_broadcast(keys, known_small=fits(keys))
         messages = profile_messages(self.tables, keys, self.dimensions())
-        out = (cycle_keys.join(messages, cycle_keys["account_id"] == messages["key"])
-               .select((F.col("cycle") + F.lit(top)).alias("batch_id"), "key", "value"))
-        self.outbox.write(out.checkpoint(), None, range(top + 1, top + int(total) + 1))
-        if stop_after_publish:
-            raise StopAfterPublish("stopped after publishing the catch-up batches")
-        self.cursor_log.append_frame(cursor_rows.select((F.col("cycle") + F.lit(top)).alias("batch_id"),
-                                                        "source", F.col("cursor").alias("version")))
-        return (self.outbox.read().where(F.col("batch_id") > F.lit(top))
+        staged = Outbox(self.spark, new_run_folder(self.spark, "staged-messages"), self.topic)
+        staged.write(cycle_keys.join(messages, cycle_keys["account_id"] == messages["key"])
+                     .select((F.col("cycle") + F.lit(top)).alias("batch_id"), "key", "value"),
+                     None, range(top + 1, top + total + 1))
+        for cycle in range(1, total + 1):
+            (self.sink or self.outbox).write(staged.batch(top + cycle).select("key", "value"), top + cycle)
+            if stop_after_cycle == cycle:
+                raise StopAfterPublish(f"stopped after publishing batch {top + cycle}")
+            position = position | {s: moves[cycle, s] for s in self.sources if (cycle, s) in moves}
+            self.cursor_log.append({top + cycle: position})
+        published = self.outbox if self.sink is None else staged
+        return (published.read().where(F.col("batch_id") > F.lit(top))
                 .select((F.col("batch_id") - F.lit(top)).alias("cycle"), "key", "value"))
 
     def run_until_head(self, stop_after_cycle: int | None = None) -> int:
@@ -280,6 +259,25 @@ class RefreshJob:
             n += 1
             self.run_cycle(stop_after_publish=(stop_after_cycle == n), plan=plan)
 
+    def serve(self, wait: Callable[[], bool]) -> int:
+        """Keep refreshing: whenever all feeds are at their heads, call ``wait`` and go on if it returns true.
+
+        ``wait`` decides how often the feeds are polled and when the service ends; see :func:`every`.
+        Returns the number of cycles run. Starting the job again on the same state folder resumes it.
+        """
+        cycles = self.run_until_head()
+        while wait():
+            cycles += self.run_until_head()
+        return cycles
+
+
+def every(seconds: float) -> Callable[[], bool]:
+    """A ``wait`` for :meth:`RefreshJob.serve` that polls after this many seconds, for ever."""
+    def wait() -> bool:
+        time.sleep(seconds)
+        return True
+    return wait
+
 
 def new_job(spark: SparkSession, root: str, name: str, sources=POLLED_SOURCES, batch_size: int = 3) -> RefreshJob:
     """A refresh job over ``root`` whose cursor history starts from ``root``'s ``feed_cursor`` table."""
@@ -305,7 +303,7 @@ def batch_audit(spark: SparkSession, root: str, batch_size: int = 3) -> DataFram
     plan = job.plan()
     job.write_audit(plan.audit)
     return (spark.read.schema(AUDIT_SCHEMA).parquet(job.audit_folder)
-            .where(F.col("batch_id") == F.lit(plan.batch_id)).drop("batch_id"))
+            .where(F.col("batch_id") == F.lit(plan.batch_id)).drop("batch_id", "readable"))
 
 
 def root_change_refresh(spark: SparkSession, root: str, batch_size: int = 3) -> DataFrame:

@@ -6,9 +6,10 @@ Each row carries ``source``, ``_commit_version`` (per source, from 1), ``_commit
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestflow.functions.keys import account_key
@@ -44,10 +45,56 @@ def delta_change_feed(spark, path: str, source: str, first_version: int, last_ve
     The rows carry Delta's ``_change_type``, ``_commit_version`` and ``_commit_timestamp`` columns,
     the same layout the Parquet change log uses, so every job reads either.
     """
-    from pyspark.sql import functions as F
     return (spark.read.format("delta")
             .option("readChangeFeed", "true")
             .option("startingVersion", int(first_version))
             .option("endingVersion", int(last_version))
             .load(path)
             .withColumn("source", F.lit(source)))
+
+
+@dataclass
+class LoggedFeeds:
+    """Change feeds kept as rows of a change log: a table with all of them, or a table for one."""
+
+    changes: DataFrame
+
+    def after(self, cursors: dict, steps: int | None) -> DataFrame:
+        """Each feed's rows of the next ``steps`` versions after its cursor, or of all later ones (None)."""
+        if steps is None:
+            return self.changes.where(above(cursors))
+        return self.changes.where(in_ranges({s: (c + 1, c + steps) for s, c in cursors.items()}))
+
+    def idle_positions(self, cursors: dict) -> dict:
+        """Where feeds move that had no rows in range: one version on, but never past their last one."""
+        if not cursors:
+            return {}
+        beyond = {r["source"] for r in self.changes.where(above(cursors)).select("source").distinct().collect()}
+        heads = {}
+        if len(beyond) < len(cursors):
+            heads = {r["source"]: r["head"] for r in
+                     self.changes.where(F.col("source").isin([s for s in cursors if s not in beyond]))
+                     .groupBy("source").agg(F.max("_commit_version").alias("head")).collect()}
+        return {s: c + 1 if s in beyond else min(c + 1, int(heads.get(s) or 0)) for s, c in cursors.items()}
+
+
+@dataclass
+class DeltaFeed:
+    """The change data feed of one Delta table. A version past the table's last one is never asked for."""
+
+    spark: SparkSession
+    source: str
+    path: str
+
+    def head(self) -> int:
+        return int(self.spark.sql(f"DESCRIBE HISTORY delta.`{self.path}` LIMIT 1").first()["version"])
+
+    def after(self, cursors: dict, steps: int | None) -> DataFrame:
+        cursor, head = cursors[self.source], self.head()
+        if cursor >= head:
+            return delta_change_feed(self.spark, self.path, self.source, head, head).limit(0)
+        last = head if steps is None else min(cursor + steps, head)
+        return delta_change_feed(self.spark, self.path, self.source, cursor + 1, last)
+
+    def idle_positions(self, cursors: dict) -> dict:
+        return {s: min(c + 1, self.head()) for s, c in cursors.items()}

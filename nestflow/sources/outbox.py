@@ -2,8 +2,9 @@
 
 Writing a batch replaces exactly that batch's partition (dynamic partition overwrite), so a
 replayed batch ends up stored once. Each batch also gets a marker row without a topic, which readers
-leave out: so a batch that has become empty still replaces what it held before. The Kafka writer needs the Spark Kafka connector on the
-class path; it is a thin pass-through.
+leave out: so a batch that has become empty still replaces what it held before. A Kafka topic keeps every
+message, so a replayed batch is sent again and readers take the last message per key. The Kafka writer needs
+the Spark Kafka connector on the class path.
 """
 
 from __future__ import annotations
@@ -31,9 +32,8 @@ class Outbox:
         in one write; ``batches`` then names all batches to replace, those without messages included.
         """
         if batch_id is None:
-            # several batches: range-partition so each task holds about one batch and writes one
-            # file per batch, instead of every task writing a small file into every batch
-            out = messages.repartitionByRange("batch_id", "key")
+            # several batches: tasks hold few batches each, so they write few files, and a large batch is split
+            out = messages.hint("rebalance", "batch_id")
         else:
             out = messages.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
             batches = range(int(batch_id), int(batch_id) + 1)
@@ -55,6 +55,18 @@ class Outbox:
         return self.read().where(F.col("batch_id") == F.lit(int(batch_id)))
 
 
+@dataclass
+class KafkaTopic:
+    """A Kafka topic to publish to, in place of an :class:`Outbox`."""
+
+    servers: str
+    topic: str = DEFAULT_TOPIC
+    options: dict | None = None
+
+    def write(self, messages: DataFrame, batch_id: int) -> None:
+        write_to_kafka(messages, self.topic, self.servers, self.options)
+
+
 def write_to_kafka(messages: DataFrame, topic: str, bootstrap_servers: str, options: dict | None = None) -> None:
     """Publish ``(key, value)`` rows to a Kafka topic with the Spark Kafka connector."""
     writer = (messages.select(F.col("key").cast("string"), F.col("value").cast("string"))

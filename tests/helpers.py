@@ -91,3 +91,11 @@ def change_row(source, version, change_type="insert", ts=None, **cols):
                _commit_timestamp=ts or (T0 + dt.timedelta(hours=version)))
     row.update(cols)
     return tuple(row[c] for c in CHANGE_COLUMNS)
+
+
+def land_changes(folder: str, name: str, rows: list) -> None:
+    """Add one file of change rows to a folder, as a change feed lands them."""
+    os.makedirs(folder, exist_ok=True)
+    schema = arrow_schema("change_feed")
+    pq.write_table(pa.table([pa.array(list(c), type=f.type) for c, f in zip(zip(*rows), schema)], schema=schema),
+                   f"{folder}/{name}.parquet")

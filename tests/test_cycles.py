@@ -72,7 +72,7 @@ def test_moves_deletes_and_repeats(spark, scratch):
     keys = [r.key for r in job.cycle_messages(plan.batch_id).collect()]
     assert sorted(keys) == ["a1", "a2", "a3", "a4"]
     audit = {a[1]: a for a in plan.audit}
-    assert audit["individual"][5:] == (1, 2, 1)  # one null key, two distinct keys, one publishable
+    assert audit["individual"][5:] == (1, 2, 1, True)  # one null key, two distinct keys, one publishable
 
 
 def test_lookup_only_change_publishes_nothing(spark, scratch):
