@@ -33,7 +33,8 @@ TOXIC_FROM = 0.7
 
 def ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Bucket of every character n-gram, and how many each text has, in the order of the texts."""
-    codes, first = code_points([t.lower() for t in texts])
+    # The line feed marks the start of the first word, so that its n-grams begin inside their own text.
+    codes, first = code_points(["\n" + t.lower() for t in texts])
     letter = (codes >= 128) | ((codes >= 97) & (codes <= 122)) | ((codes >= 48) & (codes <= 57))
     values = np.where(letter, codes, 32).astype(np.uint64)
     seen = np.concatenate(([0], np.cumsum(~letter)))
