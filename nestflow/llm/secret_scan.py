@@ -3,7 +3,8 @@
 Known formats are found by pattern. Beside them, every long unbroken string is a candidate. Its
 character class (hexadecimal digits, letters only, or mixed) sets how random it must look: a window
 slides over the string, and the Shannon entropy of the characters inside is kept up to date from the
-counts of the one character that enters and the one that leaves. Strings on the allow list, such as
+counts of the one character that enters and the one that leaves. Long words reach the entropy of random
+letters too, but most of their letter pairs are common ones. Strings on the allow list, such as
 UUIDs, placeholders and plain counting sequences, are not reported for their entropy.
 """
 
@@ -23,13 +24,21 @@ FORMATS = (
 )
 CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
-# Character class, the pattern of its strings, and the entropy in bits from which a window looks random.
-# The first class that fits counts.
+LETTERS = "^(?:[A-Z]?[a-z]+|[A-Z]+)$"
+# Character class, the pattern of its strings, and the entropy in bits from which a window looks random:
+# about 98% of the class's random strings of WINDOW characters reach it. The first class that fits counts.
 CLASSES = (
     ("hex", "^(?:[0-9a-f]+|[0-9A-F]+)$", 3.0),
-    ("letters", "^(?:[A-Z]?[a-z]+|[A-Z]+)$", 4.2),
+    ("letters", LETTERS, 3.3),
     ("mixed", "", 3.7),
 )
+# The 200 commonest letter pairs of English, which also make up most of other languages' words in Latin letters.
+# Words have about 90% of their pairs from here, random letters 30%.
+COMMON_PAIRS = (
+    "(?=a[bcdgilmnprstuy]|b[aeilou]|c[acehiklortu]|d[adeiosu]|e[acdefglmnpqrstvx]|f[aefioru]|g[einrs]|h[aeio]"
+    "|i[abcdefglmnoprstvz]|k[e]|l[adeilostuy]|m[abeimop]|n[acdefgiostuv]|o[bcdlmnoprstuvw]|p[aeiloprtu]|q[u]"
+    "|r[acdegimnorstuy]|s[acehilopstu]|t[aehilorstuy]|u[abceilmnprst]|v[aei]|w[aehio]|x[t]|y[p]|z[e])")
+WORD_PAIRS = 0.6     # share of common pairs from which letters read like words
 # Strings that look random but are no secrets.
 ALLOWED = (
     "^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",     # UUID
@@ -68,6 +77,12 @@ def highest_entropy(text: Column, window: int = WINDOW) -> Column:
         F.sequence(F.lit(1), F.length(t)), start, step(t), lambda s: s["most"])).otherwise(F.lit(0.0)))
 
 
+def reads_like_words(text: Column) -> Column:
+    """Whether a string is letters only, in an order that words have."""
+    common = F.regexp_count(F.lower(text), F.lit(COMMON_PAIRS))
+    return text.rlike(LETTERS) & (common >= WORD_PAIRS * (F.length(text) - 1))
+
+
 def looks_random(text: Column) -> Column:
     least = F.lit(CLASSES[-1][2])
     for _, pattern, bits in reversed(CLASSES[:-1]):
@@ -75,7 +90,7 @@ def looks_random(text: Column) -> Column:
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | text.rlike(pattern)
-    return ~allowed & (highest_entropy(text) >= least)
+    return ~allowed & ~reads_like_words(text) & (highest_entropy(text) >= least)
 
 
 def secrets(text: Column) -> Column:
