@@ -4,8 +4,9 @@ Known formats are found by pattern. Beside them, every long unbroken string is a
 character class (hexadecimal digits, letters only, or mixed) sets how random it must look: a window
 slides over the string, and the Shannon entropy of the characters inside is kept up to date from the
 counts of the one character that enters and the one that leaves. Long words reach the entropy of random
-letters too, but most of their letter pairs are common ones. Strings on the allow list, such as
-UUIDs, placeholders and plain counting sequences, are not reported for their entropy.
+letters too, but most of their letter pairs are common ones. Placeholders and plain counting sequences are
+cut out of a candidate, and what is left must look random by itself. UUIDs and names made of words are
+not reported for their entropy.
 """
 
 from __future__ import annotations
@@ -39,11 +40,12 @@ COMMON_PAIRS = (
     "|i[abcdefglmnoprstvz]|k[e]|l[adeilostuy]|m[abeimop]|n[acdefgiostuv]|o[bcdlmnoprstuvw]|p[aeiloprtu]|q[u]"
     "|r[acdegimnorstuy]|s[acehilopstu]|t[aehilorstuy]|u[abceilmnprst]|v[aei]|w[aehio]|x[t]|y[p]|z[e])")
 WORD_PAIRS = 0.6     # share of common pairs from which letters read like words
+SEPARATORS = "[/_=+-]+"
+# Parts between separators that are no secrets, with the separators after them.
+PLACEHOLDERS = "(?i)(?<![a-z0-9])[a-z0-9]*(?:example|placeholder|changeme|0123456789|abcdefghij|your(?=[-_]))[a-z0-9]*[/_=+-]*"
 # Strings that look random but are no secrets.
 ALLOWED = (
     "^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",     # UUID
-    "(?i)example|placeholder|changeme|your[-_]",
-    "(?i)0123456789|abcdefghij",
     "^[a-z]+[-_/][a-z/_-]+$",                                    # names and paths made of words
 )
 MASK = "[SECRET]"
@@ -83,7 +85,7 @@ def reads_like_words(text: Column) -> Column:
     return text.rlike(LETTERS) & (common >= WORD_PAIRS * (F.length(text) - 1))
 
 
-def looks_random(text: Column) -> Column:
+def is_random(text: Column) -> Column:
     least = F.lit(CLASSES[-1][2])
     for _, pattern, bits in reversed(CLASSES[:-1]):
         least = F.when(text.rlike(pattern), bits).otherwise(least)
@@ -93,6 +95,13 @@ def looks_random(text: Column) -> Column:
     return ~allowed & ~reads_like_words(text) & (highest_entropy(text) >= least)
 
 
+def looks_random(text: Column) -> Column:
+    """Whether a stretch of the string without placeholders looks random, or a part of it between separators."""
+    stretches = F.split(text, PLACEHOLDERS)
+    parts = F.flatten(F.transform(stretches, lambda s: F.split(s, SEPARATORS)))
+    return F.exists(F.filter(F.array_union(stretches, parts), lambda s: F.length(s) >= WINDOW), is_random)
+
+
 def secrets(text: Column) -> Column:
     """All secrets of a text as an array of ``(first, rank, last, kind)``, by start and then by kind.
 
