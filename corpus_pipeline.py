@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestflow.llm.decontamination import contamination
+from nestflow.llm.decontamination import contamination, row_key
 from nestflow.llm.mixing import mix_sources
 from nestflow.llm.resampling import resample
 from nestflow.llm.secret_scan import mask_secrets
@@ -26,8 +26,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a notable part is benchmark text."""
     found = contamination(docs, read(spark, sf_dir, "benchmark"))
-    dropped = save(found.where("contaminated").select(F.col("doc_id").alias("dropped_id")).distinct(), "contaminated")
-    return docs.join(dropped, docs.doc_id.eqNullSafe(dropped.dropped_id), "left_anti")
+    dropped = save(found.where("contaminated").select(F.col("key").alias("dropped_key")).distinct(), "contaminated")
+    return docs.join(dropped, row_key() == dropped.dropped_key, "left_anti")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

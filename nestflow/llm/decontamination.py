@@ -91,27 +91,33 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                     (F.col("start") + F.col("run.last") - 1).alias("last")).distinct())
 
 
+def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """Tells documents apart that have no id, or the same one."""
+    return F.xxhash64(F.col(id_col), F.col(text_col))
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """How much of each document is benchmark text, and whether it is contaminated.
 
-    Returns one row per document row: ``doc_id``, ``n_words``, ``n_hit`` (words inside a shared passage),
+    Returns one row per document row: ``key`` (its ``row_key``), ``doc_id``, ``n_words``, ``n_hit`` (words inside a shared passage),
     ``items`` (the sorted ids, as strings, of the items found) and ``contaminated``: true when some word
-    is hit and at least one word in ``WORD_SHARE`` is. Rows that share a document id share its hits.
+    is hit and at least one word in ``WORD_SHARE`` is. Each text is judged by its own hits, whatever its id.
     """
-    passages = find_passages(docs, benchmark, id_col, text_col, item_col, item_text_col)
+    texts = docs.select(row_key(id_col, text_col).alias("key"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    passages = find_passages(texts, benchmark, "key", "text", item_col, item_text_col)
     covered = F.aggregate(
         F.sort_array("runs"), F.struct(F.lit(0).alias("n"), F.lit(-1).alias("upto")),
         lambda s, r: F.struct((s["n"] + F.greatest(r["last"] - F.greatest(s["upto"], r["first"] - 1), F.lit(0))).alias("n"),
                               F.greatest(s["upto"], r["last"]).alias("upto")), lambda s: s["n"])
-    hits = (passages.groupBy(F.col("doc_id").alias("hit_id"))
+    hits = (passages.groupBy(F.col("doc_id").alias("hit_key"))
             .agg(F.collect_set(F.struct("first", "last")).alias("runs"),
                  F.sort_array(F.collect_set(F.coalesce(F.col("item_id").cast("string"), F.lit("")))).alias("items"))
-            .select("hit_id", covered.cast("long").alias("n_hit"), "items"))
-    sizes = docs.select(F.col(id_col).alias("doc_id"), F.size(words(F.col(text_col))).cast("long").alias("n_words"))
+            .select("hit_key", covered.cast("long").alias("n_hit"), "items"))
+    sizes = texts.select("key", "doc_id", F.size(words(F.col("text"))).cast("long").alias("n_words"))
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
-    return sizes.join(save(hits, "passages"), F.col("doc_id").eqNullSafe(F.col("hit_id")), "left").select(
-        "doc_id", "n_words", n_hit.alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+    return sizes.join(save(hits, "passages"), F.col("key") == F.col("hit_key"), "left").select(
+        "key", "doc_id", "n_words", n_hit.alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"),
         ((n_hit > 0) & (WORD_SHARE * n_hit >= F.col("n_words"))).alias("contaminated"))
 
 

@@ -98,6 +98,14 @@ def test_chats_read_back(spark):
     assert list(chat.INSTRUCTIONS.turns(text)) == [("assistant", ""), ("tool", "[INST]")]
 
 
+def test_benchmark_texts_go_and_clean_ones_of_the_same_id_stay(spark, scratch):
+    passage, clean = " ".join(f"w{i}" for i in range(20)), "other words " * 10
+    spark.createDataFrame([(1, passage)], "item_id int, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(None, passage), (None, clean), (None, None), (7, passage), (7, clean), (7, clean), (8, passage)]
+    kept = corpus_pipeline.drop_benchmark_texts(spark, spark.createDataFrame(rows, "doc_id long, text string"), scratch)
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(str(r) for r in rows if r[1] != passage)
+
+
 @pytest.mark.parametrize("rows", ["all", "none"])
 def test_pipeline_stages(spark, data_dir, rows):
     folder = os.path.join(data_dir, "sf0.001")
