@@ -12,11 +12,15 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from base64 import b64decode
 from collections.abc import Iterator
 from functools import cache, reduce
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +30,7 @@ from nestflow.llm.tables import read, save
 
 CAPACITY = 1024
 END_ID = 2
-TOKENIZER = "byte_bpe_50k.json"
+VOCABULARY = "byte_bpe_50k"
 GROUP_ROWS = 50_000            # pieces that are packed together at most
 BATCH_TOKENS = 2_000_000       # tokens that a task holds before it passes them on
 KEPT_WORDS, KEPT_LENGTH = 300_000, 100
@@ -35,20 +39,29 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PARTS = re.compile(f"[{SPACE}]?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])")
 
 
+# How the vocabulary's tokenizer splits a text before it merges characters.
+SPLITS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 class Encoder(dict):
-    """Token ids, as little-endian 32-bit numbers, of each part of a text; parts that were seen are kept."""
+    """Token ids, as little-endian 32-bit numbers, of each part of a text; parts that were seen are kept.
+
+    Two libraries give the same ids: one is several times as fast on words, the other also takes very long parts.
+    """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, ranks: str):
         super().__init__()
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True       # their names in a text are ordinary text
+        self.whole = Tokenizer.from_str(definition)
+        self.whole.encode_special_tokens = True           # their names in a text are ordinary text
+        merges = {b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
+        self.words = tiktoken.Encoding("words", pat_str=SPLITS, mergeable_ranks=merges, special_tokens={})
 
     def __missing__(self, part: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(part) <= KEPT_LENGTH:
-            if len(self) >= KEPT_WORDS:
-                self.clear()
-            self[part] = ids
+        if len(part) > KEPT_LENGTH:
+            return array("I", self.whole.encode(part, add_special_tokens=False).ids).tobytes()
+        if len(self) >= KEPT_WORDS:
+            self.clear()
+        self[part] = ids = array("I", self.words.encode_ordinary(part)).tobytes()
         return ids
 
     def encode(self, text: str) -> bytes:
@@ -56,24 +69,24 @@ class Encoder(dict):
 
 
 @cache
-def encoder(definition: str) -> Encoder:
-    return Encoder(definition)
+def encoder(definition: str, ranks: str) -> Encoder:
+    return Encoder(definition, ranks)
 
 
-def tokenize(docs: DataFrame, tokenizer: str, end_id: int = END_ID, capacity: int = CAPACITY,
+def tokenize(docs: DataFrame, vocabulary: str, end_id: int = END_ID, capacity: int = CAPACITY,
              id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents' tokens in pieces: ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``, 32-bit numbers as bytes.
 
-    ``tokenizer`` is the path of a byte-level tokenizer's definition, which only the driver must reach. Each
-    document ends with ``end_id``; null and empty texts have only that. Documents longer than ``capacity`` are
+    ``vocabulary`` is the path of a byte-level vocabulary without its ending: ``.json`` is the tokenizer's definition and
+    ``.tiktoken`` has the same tokens as ranks. Only the driver must reach them. Each document ends with ``end_id``; null and empty texts have only that. Documents longer than ``capacity`` are
     cut into pieces of that length, the first of which may be shorter. Repeated rows are repeated documents.
     """
-    with open(tokenizer, encoding="utf-8") as file:
-        shared = docs.sparkSession.sparkContext.broadcast(file.read())     # a vocabulary, of fixed size
+    files = [Path(f"{vocabulary}.{ending}").read_text("utf-8") for ending in ("json", "tiktoken")]
+    shared = docs.sparkSession.sparkContext.broadcast(files)             # of fixed size
     end = np.array([end_id], "<u4").tobytes()
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(shared.value).encode
+        encode = encoder(*shared.value).encode
         for batch in batches:
             row, piece, start, ids, held = [], [], [], [], 0
 
@@ -196,6 +209,6 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_rows: int = GROUP_RO
 
 def packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document goes in sequences of 1024 tokens, with a checksum of its token ids."""
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    pieces = tokenize(read(spark, root, "documents"), tokenizer)
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
+    pieces = tokenize(read(spark, root, "documents"), vocabulary)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))

@@ -6,12 +6,12 @@ import math
 import os
 import re
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
 
 from nestflow.llm import centroids, divergence, packing
 
@@ -53,17 +53,16 @@ def test_clusters_match_a_plain_version(spark, scratch, size):
 
 
 @pytest.fixture(scope="module")
-def definition():
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER), encoding="utf-8") as file:
-        return file.read()
+def encoder():
+    return packing.Encoder(*(Path(os.environ["TOKENIZER_DIR"], f"{packing.VOCABULARY}.{ending}").read_text("utf-8")
+                             for ending in ("json", "tiktoken")))
 
 
 @given(st.text(alphabet="ab1'sé漢 \t\n\r\x1c\x85\xa0 　.-<|>") | st.text())
 @settings(max_examples=500, deadline=None)
-def test_tokens_of_parts_equal_those_of_the_text(definition, text):
+def test_tokens_of_parts_equal_those_of_the_text(encoder, text):
     text = text.encode("utf-8", "ignore").decode()
-    encoder = packing.encoder(definition)
-    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == encoder.whole.encode(text, add_special_tokens=False).ids
 
 
 TEXTS = [None, "", "one", "one", "<|endoftext|> is text here", "word " * 1023, "word " * 1022 + "word", "long words here " * 5000,
@@ -71,12 +70,10 @@ TEXTS = [None, "", "one", "one", "<|endoftext|> is text here", "word " * 1023, "
 
 
 @pytest.mark.parametrize("texts", [TEXTS, []], ids=["odd", "empty"])
-def test_packed_documents_are_whole_and_tight(spark, scratch, definition, texts):
+def test_packed_documents_are_whole_and_tight(spark, scratch, encoder, texts):
     rows = [(i, t, "x") for i, t in enumerate(texts)]
     spark.createDataFrame(rows, "doc_id long, text string, offset string").repartition(5).write.parquet(f"{scratch}/documents.parquet")
     found = packing.packed_documents(spark, scratch).collect()
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
     pieces, places = collections.defaultdict(list), collections.defaultdict(list)
     for r in found:
         pieces[r.doc_id].append(r)
@@ -84,7 +81,7 @@ def test_packed_documents_are_whole_and_tight(spark, scratch, definition, texts)
     assert sorted(pieces) == [i for i, _, _ in rows]
     total = 0
     for i, text, _ in rows:
-        ids = np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [2], "<u4")
+        ids = np.array(encoder.whole.encode(text or "", add_special_tokens=False).ids + [2], "<u4")
         total += len(ids)
         own = sorted(pieces[i], key=lambda r: r.piece)
         assert [r.piece for r in own] == list(range(-(-len(ids) // 1024)))
