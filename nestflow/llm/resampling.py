@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestflow.llm.tables import cut_at_budget, position, read, save
-from nestflow.llm.text import blocks, code_points, hash_runs, mixed
+from nestflow.llm.text import code_points, hash_runs, mixed, stretches
 
 BUCKETS = 1 << 14
 PRIOR = 5.0                    # occurrences added to each bucket of both models
-CALIBRATION_ROWS = 20_000     # labelled rows used at most to set the cut between good and poor
+LABELLED_ROWS = 40_000        # labelled rows used, about: half for the target model, half to part good from poor
 SEED = 29
 
 
@@ -43,7 +43,7 @@ def feature_counts(texts: DataFrame) -> np.ndarray:
     def count(batches):
         total = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            for _, run in blocks(batch["text"]):
+            for _, run in stretches(batch["text"]):
                 total += np.bincount(features(run)[0], minlength=BUCKETS)
         bucket = np.flatnonzero(total)
         yield pd.DataFrame({"bucket": bucket, "n": total[bucket]})
@@ -66,12 +66,12 @@ def log_weight(target: np.ndarray, raw: np.ndarray):
     @F.pandas_udf("double")
     def weigh(texts: pd.Series) -> pd.Series:
         weights = np.zeros(len(texts))
-        for first, run in blocks(texts):
+        for text, run in stretches(texts):
             bucket, owner = features(run)
-            weights[first:first + len(run)] = np.bincount(owner, ratio[bucket], len(run))
+            weights += np.bincount(text[owner], ratio[bucket], len(texts))
         return pd.Series(weights)
 
-    return weigh
+    return weigh.asNondeterministic()       # so that a filter on the result doesn't weigh all texts again
 
 
 def best_cut(weights: np.ndarray, good: np.ndarray) -> float:
@@ -88,33 +88,31 @@ def best_cut(weights: np.ndarray, good: np.ndarray) -> float:
 def resample(docs: DataFrame, labels: DataFrame, seed: int = SEED, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """All documents with their columns, ``log_weight``, and ``chosen``: whether they are among the k drawn.
 
-    ``labels`` has ``doc_id`` and ``quality`` (1: good). Half of the good rows make the target model and all
-    documents the raw one. k is the number of documents whose log weight passes the cut that best parts
-    good from poor rows in the other half. Null and empty texts have log weight 0. Equal rows are treated alike. Without any
-    good label, or without a poor one, all documents are chosen. Columns of the two names are replaced.
+    ``labels`` has ``doc_id`` and ``quality`` (1: good). A bounded sample of them is used. Half of its good rows make the
+    target model and all documents the raw one. k is the number of documents whose log weight passes the cut that best
+    parts good from poor rows in the other half. Null and empty texts have log weight 0. Equal rows are treated alike.
+    Without any good label, or without a poor one, all documents are chosen. Columns of the two names are replaced.
     """
+    labelled = labels.where("quality is not null").groupBy("doc_id").agg((F.max("quality") == 1).alias("good"))
+    drawn = labelled.select(F.col("doc_id").alias("label_id"), "good", (F.xxhash64("doc_id") % 2 == 0).alias("target")).where(
+        position(F.col("label_id"), seed=seed) / F.lit(2.0 ** 63) < LABELLED_ROWS / max(labelled.count(), 1))
     known = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(
-        labels.where("quality is not null").select(F.col("doc_id").alias("label_id"), "quality").distinct(),
-        F.col("doc_id") == F.col("label_id")).select("doc_id", "text", "quality")
-    known = save(known.withColumn("half", F.pmod(F.xxhash64("doc_id"), F.lit(2))), "labelled")
-    target = feature_counts(known.where("quality = 1 and half = 0").select("text"))
+        F.broadcast(drawn), F.col("doc_id") == F.col("label_id"))           # about LABELLED_ROWS ids
+    target = feature_counts(known.where("good and target").select("text"))
     raw = feature_counts(docs.select(F.col(text_col).alias("text")))
     weigh = log_weight(target, raw)
-    tried = (known.where("half = 1").orderBy(F.xxhash64("doc_id")).limit(CALIBRATION_ROWS)
-             .select(weigh("text").alias("w"), (F.col("quality") == 1).alias("good")).toPandas())
+    tried = known.where("not target").select("doc_id", "good", weigh("text").alias("w")).dropDuplicates(["doc_id"]).toPandas()
     cut = best_cut(tried["w"].to_numpy(), tried["good"].to_numpy(bool)) if target.any() else -np.inf
 
-    key = F.xxhash64(F.col(id_col), F.col(text_col))
-    scored = save(docs.select(F.lit(0).alias("grp"), key.alias("key"), weigh(F.col(text_col)).alias("log_weight")), "weights")
-    uniform = (position(F.col("key"), seed=seed) + F.lit(0.5)) / F.lit(2.0 ** 63)
-    ranked = scored.select("grp", "key", "log_weight", highest_first(F.col("log_weight") - F.log(-F.log(uniform))).alias("pos"))
-    k = scored.where(F.col("log_weight") >= F.lit(cut)).count()
-    n = scored.count()
-    budgets = docs.sparkSession.createDataFrame([(0, k, n)], "grp int, budget long, items long")
-    last = cut_at_budget(ranked.select("grp", "pos", F.lit(1).alias("amount")), budgets).first()
-    chosen = save(ranked.select("key", "log_weight", (F.col("pos") <= F.lit(last.cut if last else -1)).alias("chosen")).distinct(), "chosen")
-    rows = docs.drop("log_weight", "chosen").select(F.struct("*").alias("row"), key.alias("key"))
-    return rows.join(chosen, "key").select("row.*", "log_weight", "chosen")
+    uniform = (position(F.xxhash64(F.col(id_col), F.col(text_col)), seed=seed) + F.lit(0.5)) / F.lit(2.0 ** 63)
+    place = highest_first(F.col("log_weight") - F.log(-F.log(uniform)))
+    weighed = docs.withColumn("log_weight", weigh(F.col(text_col)))
+    ranked = save(weighed.select(F.lit(0).alias("grp"), "log_weight", place.alias("pos"), F.lit(1).alias("amount")), "weights")
+    k = ranked.where(F.col("log_weight") >= F.lit(cut)).count()
+    budgets = docs.sparkSession.createDataFrame([(0, k, ranked.count())], "grp int, budget long, items long")
+    last = cut_at_budget(ranked.drop("log_weight"), budgets).first()
+    # A row's place follows from the row alone, so it is found again here instead of being joined to the texts.
+    return weighed.withColumn("chosen", place <= F.lit(last.cut if last else -1))
 
 
 def highest_first(score: Column) -> Column:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 
 BLOCK_CHARS = 2_000_000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-SPACES = (9, 10, 11, 12, 13, 32)
+SPACE = re.compile("[ \t-\r]")
 
 
 def blocks(texts, most: int = BLOCK_CHARS) -> Iterator[tuple[int, list[str]]]:
@@ -24,6 +25,28 @@ def blocks(texts, most: int = BLOCK_CHARS) -> Iterator[tuple[int, list[str]]]:
         yield first, run
 
 
+def stretches(texts, most: int = BLOCK_CHARS) -> Iterator[tuple[np.ndarray, list[str]]]:
+    """Like :func:`blocks`, but texts longer than ``most`` are cut before white space; with the index of each stretch's text."""
+    def cut():
+        for i, text in enumerate(texts):
+            text, at = text or "", 0
+            while len(text) - at > most and (space := SPACE.search(text, at + most)):
+                yield i, text[at:space.start()]
+                at = space.start()
+            yield i, text[at:]
+
+    owner, size, run = [], 0, []
+    for i, stretch in cut():
+        owner.append(i)
+        run.append(stretch)
+        size += len(stretch)
+        if size >= most:
+            yield np.array(owner), run
+            owner, size, run = [], 0, []
+    if run:
+        yield np.array(owner), run
+
+
 def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The texts' code points in one array, a line feed after each text, and where each text starts."""
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))

@@ -8,21 +8,22 @@ get nearly the same vector.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestflow.llm.tables import read
-from nestflow.llm.text import MULTIPLIER, blocks, code_points, mixed
+from nestflow.llm.tables import position, read
+from nestflow.llm.text import MULTIPLIER, code_points, mixed, stretches
 
 BUCKETS = 1 << 17
 LENGTHS = (3, 4, 5)
 DIMENSIONS = 8
-TRAIN_ROWS = 3_000            # labelled rows of each class used at most for training
-TRAIN_CHARS = 20_000          # longer texts are not used for training
+TRAIN_ROWS = 3_000            # labelled rows of each class used for training, about; all if there are fewer
+SLICE = 1_000_000             # n-grams of the training texts that a step handles at once
 LEAST_TEXTS, LEAST_SHARE = 4, 0.003    # training texts, as a number and a share, that an n-gram must be in
 ITERATIONS = 120
 RATE = 0.3
@@ -66,30 +67,37 @@ class Model:
     bias: float
 
     def score(self, texts) -> np.ndarray:
-        scores = np.zeros(len(texts))
-        for first, run in blocks(texts):
-            bucket, sizes = ngrams(run)
-            owner = np.repeat(np.arange(len(run)), sizes)
-            mean = np.bincount(owner, self.pull[bucket], len(run)) / np.maximum(sizes, 1)
-            scores[first:first + len(run)] = 1 / (1 + np.exp(-np.clip(mean + self.bias, -500, 500)))
-        return scores
-
-
-def train(texts: list[str], toxic: np.ndarray, seed: int = 5) -> Model:
-    """Fit vectors and softmax to labelled texts by Adam on the whole sample, both classes weighing alike."""
-    rows, columns, shares = [], [], []
-    for first, run in blocks(texts):
-        bucket, sizes = ngrams(run)
-        for i, own in enumerate(np.split(bucket, np.cumsum(sizes)[:-1])):
-            column, n = np.unique(own, return_counts=True)
-            rows.append(np.full(len(column), first + i, np.int32))
-            columns.append(column)
-            shares.append((n / max(len(own), 1)).astype(np.float32))
-    row, column, share = map(np.concatenate, (rows, columns, shares))
-    common = np.bincount(column, minlength=BUCKETS) >= max(LEAST_TEXTS, LEAST_SHARE * len(texts))
+        pulled, sizes = np.zeros(len(texts)), np.zeros(len(texts))
+        for owner, run in stretches(texts):
+            bucket, own = ngrams(run)
+            pulled += np.bincount(np.repeat(owner, own), self.pull[bucket], len(texts))
+            sizes += np.bincount(owner, own, len(texts))
+        return 1 / (1 + np.exp(-np.clip(pulled / np.maximum(sizes, 1) + self.bias, -500, 500)))
+
+
+def features(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-gram buckets of a text, and each one's share of all its n-grams."""
+    counts = np.zeros(BUCKETS)
+    for _, run in stretches([text]):
+        counts += np.bincount(ngrams(run)[0], minlength=BUCKETS)
+    bucket = np.flatnonzero(counts)
+    return bucket.astype(np.int32), (counts[bucket] / max(counts.sum(), 1)).astype(np.float32)
+
+
+def train(texts: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, seed: int = 5) -> Model:
+    """Fit vectors and softmax to the features of labelled texts by Adam, both classes weighing alike."""
+    sizes = np.array([len(bucket) for bucket, _ in texts])
+    column, share = (np.concatenate(x) for x in zip(*texts))
+    texts.clear()
+    seen = np.bincount(column, minlength=BUCKETS)
+    common = seen >= max(LEAST_TEXTS, LEAST_SHARE * len(sizes))
     kept = common[column]
-    row, column, share = row[kept], (np.cumsum(common) - 1)[column[kept]], share[kept]
+    sizes = np.bincount(np.repeat(np.arange(len(sizes)), sizes)[kept], minlength=len(sizes))
+    column, share = (np.cumsum(common, dtype=np.int32) - 1)[column[kept]], share[kept]
     n = int(common.sum())
+    ends = np.cumsum(sizes)
+    cuts = np.unique([0, *np.searchsorted(ends, np.arange(SLICE, len(column), SLICE)), len(sizes)])
+    slices = [(slice(a, b), slice(ends[a] - sizes[a], ends[b - 1]), np.repeat(np.arange(b - a), sizes[a:b])) for a, b in zip(cuts, cuts[1:])]
 
     # With two classes, what one loses the other gains: the toxic column of errors is enough.
     rng = np.random.default_rng(seed)
@@ -99,10 +107,14 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 5) -> Model:
     for step in range(1, ITERATIONS + 1):
         vectors, softmax, bias = parameters
         pull = vectors @ (softmax[:, 1] - softmax[:, 0])
-        odds = np.bincount(row, share * pull[column], len(texts)) + bias[1] - bias[0]
-        error = (1 / (1 + np.exp(-np.clip(odds, -500, 500))) - toxic) * weight
-        by_bucket = np.bincount(column, share * error[row], n)[:, None] * np.array([-1.0, 1.0])
-        gradients = [by_bucket @ softmax.T, vectors.T @ by_bucket, error.sum() * np.array([-1.0, 1.0])]
+        wrong, total = np.zeros(n), 0.0
+        for rows, own, row in slices:
+            odds = np.bincount(row, share[own] * pull[column[own]], rows.stop - rows.start) + bias[1] - bias[0]
+            error = (1 / (1 + np.exp(-np.clip(odds, -500, 500))) - toxic[rows]) * weight[rows]
+            wrong += np.bincount(column[own], share[own] * error[row], n)
+            total += error.sum()
+        by_bucket = wrong[:, None] * np.array([-1.0, 1.0])
+        gradients = [by_bucket @ softmax.T, vectors.T @ by_bucket, total * np.array([-1.0, 1.0])]
         for i, (value, gradient, (mean, square)) in enumerate(zip(parameters, gradients, moments)):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient ** 2 - square)
@@ -114,15 +126,43 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 5) -> Model:
     return Model(whole, float(bias[1] - bias[0]))
 
 
-def fit(docs: DataFrame, labels: DataFrame, usable: Column) -> Model:
-    """Train on a bounded sample of labelled documents, drawn by hash from the rows where ``usable`` holds."""
-    known = docs.where(usable).select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id").where(
-        F.col("toxic").isNotNull() & F.col("text").isNotNull() & (F.length("text") <= TRAIN_CHARS)).select("doc_id", "text", "toxic")
-    sample = pd.concat([known.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAIN_ROWS).toPandas()
-                        for c in (0, 1)])
-    if sample["toxic"].nunique() < 2:
-        return Model(np.zeros(BUCKETS, np.float32), -2.0)
-    return train(sample["text"].tolist(), sample["toxic"].to_numpy() == 1)
+def fit(docs: DataFrame, labels: DataFrame) -> Model:
+    """Train on a bounded sample of the documents in ``labels`` (``doc_id``, ``toxic``), drawn by a hash of their ids.
+
+    Only the drawn ids are sent to the texts. Their n-grams are counted where the texts are, and one task
+    trains on these counts; the driver gets the finished model.
+    """
+    known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    sizes = {row.toxic: row["count"] for row in known.groupBy("toxic").count().collect()}
+    untrained = Model(np.zeros(BUCKETS, np.float32), -2.0)
+    if len(sizes) < 2:
+        return untrained
+    part = position(F.col("doc_id"), seed=3) / F.lit(2.0 ** 63)
+    drawn = known.where(part < F.when(F.col("toxic") == 1, TRAIN_ROWS / sizes[1]).otherwise(TRAIN_ROWS / sizes[0]))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                bucket, share = features(row.text)
+                yield pd.DataFrame([(row.doc_id, row.toxic, bucket.tobytes(), share.tobytes())], columns=["doc_id", "toxic", "buckets", "shares"])
+
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        texts, toxic, last = [], [], None
+        for batch in batches:
+            for row in batch.itertuples():
+                if row.doc_id != last:                          # repeated rows count once
+                    texts.append((np.frombuffer(row.buckets, np.int32), np.frombuffer(row.shares, np.float32)))
+                    toxic.append(row.toxic == 1)
+                last = row.doc_id
+        if len(set(toxic)) == 2:
+            model = train(texts, np.array(toxic))
+            yield pd.DataFrame({"pull": [model.pull.tobytes()], "bias": [model.bias]})
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    texts = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(drawn), "doc_id")     # about 2 * TRAIN_ROWS ids
+    model = (texts.mapInPandas(count, f"doc_id {kind}, toxic int, buckets binary, shares binary")
+             .repartition(1).sortWithinPartitions("doc_id").mapInPandas(learn, "pull binary, bias double").collect())
+    return Model(np.frombuffer(model[0].pull, np.float32), model[0].bias) if model else untrained
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -143,6 +183,6 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """A toxicity score for every document, learned from two thirds of the labelled ones."""
     docs = read(spark, root, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    model = fit(docs, read(spark, root, "labels"), ~held_out)
+    model = fit(docs, read(spark, root, "labels").where(~held_out))
     return score(docs, model).select("doc_id", held_out.alias("held_out"), "score",
                                      (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
