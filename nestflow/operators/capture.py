@@ -8,7 +8,7 @@ number of keys and never sort a whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -61,6 +61,25 @@ def latest_images(changes: DataFrame, key: str, image_cols, as_of: int | None =
                     F.col("_m.v").cast("bigint").alias("last_version")))
 
 
+def state_history(changes: DataFrame, key: str, image_cols) -> DataFrame:
+    """Every state each key had, with the versions between which it held.
+
+    A version's state is deleted if it has a delete row, else its greatest image, by the same rule as
+    :func:`latest_images`. A state equal to the one before continues it. ``valid_from`` is the version that began
+    the state, ``valid_to`` the one that ended it, or null. Deleted states have no row of their own.
+    """
+    rows = changes.where(F.col(key).isNotNull() & (F.col("_change_type") != "update_preimage"))
+    # One row per key and version, combined before the shuffle: a key has at most as many as there are commits.
+    states = rows.groupBy(key, "_commit_version").agg(F.max(F.struct(
+        (F.col("_change_type") == "delete").alias("gone"),
+        F.struct(*[F.col(c) for c in image_cols]).alias("image"))).alias("_s"))
+    states = states.select(key, F.col("_commit_version").alias("valid_from"), F.when(~F.col("_s.gone"), F.col("_s.image")).alias("_image"))
+    order = Window.partitionBy(key).orderBy("valid_from")
+    begun = states.withColumn("_same", F.col("_image").eqNullSafe(F.lag("_image").over(order))).where(~F.col("_same"))
+    return (begun.withColumn("valid_to", F.lead("valid_from").over(order)).where(F.col("_image").isNotNull())
+            .select(*[F.col(f"_image.{c}").alias(c) for c in image_cols], "valid_from", "valid_to"))
+
+
 def net_changes(changes: DataFrame, key: str, image_cols) -> DataFrame:
     """One net change per key over the given change rows, as a downstream copy would apply them.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestflow.operators.capture import latest_images, net_changes
+from nestflow.operators.capture import latest_images, net_changes, state_history
 from nestflow.sources.tables import TableSet
 
 EXPERIENCE_IMAGE = ("id", "accountId", "companyId", "employmentTypeId", "positionId", "operationType")
@@ -26,6 +26,11 @@ def snapshot_as_of_version(spark: SparkSession, root: str, version: int = 10) ->
     return latest_images(_feed(spark, root, "individual_experience"), "id", EXPERIENCE_IMAGE, as_of=version)
 
 
+def experience_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every state each row of ``individual_experience`` had, and the versions between which it held."""
+    return state_history(_feed(spark, root, "individual_experience"), "id", EXPERIENCE_IMAGE)
+
+
 def net_changes_in_range(spark: SparkSession, root: str, lo: int = 3, hi: int = 5) -> DataFrame:
     """One net change per ``individual_education`` id over commits ``lo``..``hi``."""
     rows = _feed(spark, root, "individual_education").where(F.col("_commit_version").between(lo, hi))
@@ -52,6 +57,26 @@ FROM ranked WHERE rn = 1"""
 SNAPSHOT_FROM_CHANGE_LOG_SQL = _latest_images_sql("")
 SNAPSHOT_AS_OF_VERSION_SQL = _latest_images_sql("AND _commit_version <= 10")
 
+EXPERIENCE_HISTORY_SQL = """WITH r AS (
+  SELECT * FROM change_feed
+  WHERE source = 'individual_experience' AND id IS NOT NULL AND _change_type <> 'update_preimage'),
+ranked AS (
+  SELECT *, bool_or(_change_type = 'delete') OVER (PARTITION BY id, _commit_version) AS gone,
+         row_number() OVER (PARTITION BY id, _commit_version
+                            ORDER BY accountId DESC NULLS LAST, companyId DESC NULLS LAST, employmentTypeId DESC NULLS LAST,
+                                     positionId DESC NULLS LAST, operationType DESC NULLS LAST) AS rn
+  FROM r),
+s AS (
+  SELECT id, _commit_version AS v, gone, CASE WHEN NOT gone THEN
+         {'a': accountId, 'c': companyId, 'e': employmentTypeId, 'p': positionId, 'o': operationType} END AS image
+  FROM ranked WHERE rn = 1),
+b AS (SELECT *, lag(image) OVER w IS NOT DISTINCT FROM image AND lag(gone) OVER w IS NOT DISTINCT FROM gone AS same
+      FROM s WINDOW w AS (PARTITION BY id ORDER BY v)),
+n AS (SELECT *, lead(v) OVER (PARTITION BY id ORDER BY v) AS valid_to FROM b WHERE NOT same)
+SELECT id, image.a AS accountId, image.c AS companyId, image.e AS employmentTypeId, image.p AS positionId,
+       image.o AS operationType, v AS valid_from, valid_to
+FROM n WHERE NOT gone"""
+
 NET_CHANGES_IN_RANGE_SQL = """WITH r AS (
   SELECT * FROM change_feed
   WHERE source = 'individual_education' AND id IS NOT NULL AND _commit_version BETWEEN 3 AND 5),

@@ -33,6 +33,7 @@ from nestflow.sources.change_log import DeltaFeed, LoggedFeeds, keyed_changes
 from nestflow.sources.cursors import CursorLog
 from nestflow.sources.outbox import KafkaTopic, Outbox
 from nestflow.sources.tables import TableSet
+from nestflow.sources.written import save
 
 AUDIT_SCHEMA = ("batch_id bigint, source string, cursor_before bigint, cursor_after bigint, change_rows bigint, "
                 "null_keys bigint, distinct_keys bigint, published bigint, readable boolean")
@@ -113,6 +114,30 @@ class RefreshJob:
         changes = self.spark.read.format(self.feed_format).load(self.feed_tables[source])
         return LoggedFeeds(changes.where(F.col("source") == F.lit(source)))
 
+    def feed_groups(self) -> list[tuple]:
+        """The sources that are read together: all from one change log, or each from its own table."""
+        return [(s,) for s in self.sources] if self.feed_tables else [tuple(self.sources)]
+
+    def heads(self) -> dict:
+        """The highest version of every feed; feeds that can't be read are left out."""
+        heads = {}
+        for sources in self.feed_groups():
+            try:
+                heads |= self.open_feeds(sources).heads(sources)
+            except (PySparkException, Py4JJavaError, KeyError):
+                if not self.feed_tables:
+                    raise
+        return heads
+
+    def publish(self, messages: DataFrame, batch_id: int) -> DataFrame:
+        """Send ``(key, value)`` messages where this job sends them; returns what was sent."""
+        if self.sink is None:
+            self.outbox.write(messages, batch_id)
+            return self.cycle_messages(batch_id)
+        messages = save(messages, "messages")            # built once, however often the sink and the caller read them
+        self.sink.write(messages, batch_id)
+        return messages
+
     def read_feeds(self, cursors: dict, steps: int | None, *by: str) -> tuple[DataFrame, dict, set]:
         """What changed after the cursors, where feeds without changes move, and which feeds can't be read.
 
@@ -121,7 +146,7 @@ class RefreshJob:
         cost only their own feed.
         """
         parts, idle, failed = [], {}, set()
-        for sources in [(s,) for s in self.sources] if self.feed_tables else [tuple(self.sources)]:
+        for sources in self.feed_groups():
             own = {s: cursors[s] for s in sources}
             try:
                 feeds = self.open_feeds(sources)
@@ -206,11 +231,12 @@ class RefreshJob:
         feed, its size the number of commits, not rows). Change rows then map to cycles with one
         join, and all messages are staged in one write. Then cycle after cycle is published under its own
         batch id and its cursors are saved, so a restart goes on after the last finished cycle.
-        Returns the ``(cycle, key, value)`` published. A feed that cannot be read keeps its cursor.
+        Returns the ``(cycle, key, value)`` published. A feed that cannot be read keeps its cursor and is noted in
+        the audit table.
         """
         self.tables, self._dims = self.tables.fresh(), None
         cursors, top = self.cursor_log.read(self.sources)
-        touched, idle, _ = self.read_feeds(cursors, None, "_commit_version")
+        touched, idle, failed = self.read_feeds(cursors, None, "_commit_version")
         start = self.spark.createDataFrame(list(cursors.items()), "source string, _start bigint")
         b = self.batch_size
 
@@ -223,6 +249,8 @@ class RefreshJob:
         # one position per feed and cycle; idle and finished feeds stay where they are
         moves = {(r["cycle"], r["source"]): r["cursor"] for r in steps.where(F.col("version").isNull()).collect()}
         total = max((cycle for cycle, _ in moves), default=0)
+        if failed:
+            self.write_audit([(top + 1, s, cursors[s], cursors[s], 0, 0, 0, 0, False) for s in sorted(failed)])
         position = cursors | idle
         if not total:
             if position != cursors:
@@ -255,6 +283,8 @@ class RefreshJob:
         while True:
             plan = self.plan()
             if not plan.moved and not plan.has_keys:
+                if plan.failed:                                     # so that it is noticed even if nothing else is due
+                    self.write_audit([row for row in plan.audit if row[1] in plan.failed])
                 return n
             n += 1
             self.run_cycle(stop_after_publish=(stop_after_cycle == n), plan=plan)

@@ -38,6 +38,23 @@ def keyed_changes(changes: DataFrame, sources) -> DataFrame:
                     account_key(sources).alias("account_id")))
 
 
+RECORDING = "delta.enableChangeDataFeed"
+
+
+def record_delta_changes(spark, paths) -> list[str]:
+    """Switch on the change data feed of every Delta table in ``paths`` that has none; returns these paths.
+
+    Only commits made from then on are recorded, so a backfill should follow.
+    """
+    switched = []
+    for path in paths:
+        properties = spark.sql(f"DESCRIBE DETAIL delta.`{path}`").first()["properties"] or {}
+        if properties.get(RECORDING) != "true":
+            spark.sql(f"ALTER TABLE delta.`{path}` SET TBLPROPERTIES ('{RECORDING}' = 'true')")
+            switched.append(path)
+    return switched
+
+
 def delta_change_feed(spark, path: str, source: str, first_version: int, last_version: int) -> DataFrame:
     """One Delta table's row changes in versions ``first_version .. last_version``, tagged with ``source``.
 
@@ -65,17 +82,20 @@ class LoggedFeeds:
             return self.changes.where(above(cursors))
         return self.changes.where(in_ranges({s: (c + 1, c + steps) for s, c in cursors.items()}))
 
+    def heads(self, sources) -> dict:
+        """Each feed's highest version, 0 for a feed without rows; one row per feed reaches the driver."""
+        rows = (self.changes.where(F.col("source").isin(list(sources))).groupBy("source")
+                .agg(F.max("_commit_version").alias("head")).collect())
+        return {s: 0 for s in sources} | {r["source"]: int(r["head"]) for r in rows}
+
     def idle_positions(self, cursors: dict) -> dict:
         """Where feeds move that had no rows in range: one version on, but never past their last one."""
         if not cursors:
             return {}
         beyond = {r["source"] for r in self.changes.where(above(cursors)).select("source").distinct().collect()}
-        heads = {}
-        if len(beyond) < len(cursors):
-            heads = {r["source"]: r["head"] for r in
-                     self.changes.where(F.col("source").isin([s for s in cursors if s not in beyond]))
-                     .groupBy("source").agg(F.max("_commit_version").alias("head")).collect()}
-        return {s: c + 1 if s in beyond else min(c + 1, int(heads.get(s) or 0)) for s, c in cursors.items()}
+        behind = [s for s in cursors if s not in beyond]
+        heads = self.heads(behind) if behind else {}
+        return {s: c + 1 if s in beyond else min(c + 1, heads[s]) for s, c in cursors.items()}
 
 
 @dataclass
@@ -89,6 +109,9 @@ class DeltaFeed:
     def head(self) -> int:
         return int(self.spark.sql(f"DESCRIBE HISTORY delta.`{self.path}` LIMIT 1").first()["version"])
 
+    def heads(self, sources) -> dict:
+        return {self.source: self.head()}
+
     def after(self, cursors: dict, steps: int | None) -> DataFrame:
         cursor, head = cursors[self.source], self.head()
         if cursor >= head:

@@ -164,6 +164,9 @@ PROFILE = Document(
     ),
 )
 
+# Element fields that are no text.
+TIMESTAMP_FIELDS = ("deleted_at",)
+
 # Tables of the profile that hold a bounded number of rows (lookups), as opposed to the ones that
 # grow with the number of accounts.
 DIMENSION_TABLES = ("professions", "tags", "lookups")
