@@ -123,8 +123,10 @@ def term_shards(kept: DataFrame, groups: DataFrame) -> DataFrame:
     sizes = groups.groupBy("lang").agg(F.count(F.lit(1)).alias("sources")).join(
         kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms")), "lang", "left")
     parts = F.greatest(F.lit(1), F.ceil(F.col("terms") / SHARD_TERMS), F.ceil(F.col("terms") * F.col("sources") / SHARD_COUNTS))
-    dealt = sizes.select("lang", parts.alias("parts")).join(kept, "lang", "left").withColumn(
-        "part", F.coalesce(F.pmod(F.xxhash64("term"), F.col("parts")), F.lit(0)))
+    sizes = save(sizes.select("lang", parts.alias("parts"), F.col("terms").isNull().alias("none")), "languages")
+    # One row per language meets the terms, so they need not be shuffled by language.
+    dealt = kept.join(sizes.drop("none"), "lang").withColumn("part", F.pmod(F.xxhash64("term"), F.col("parts"))).unionByName(
+        sizes.where("none").select("lang", "parts", F.lit(None).cast("binary").alias("term"), F.lit(0).cast("long").alias("part")))
     return save(dealt.groupBy("lang", "part", "parts").agg(F.array_sort(F.collect_list("term")).alias("keys"))
                 .select(F.monotonically_increasing_id().alias("shard"), "lang", "part", "parts", "keys",
                         F.aggregate("keys", F.lit(0), lambda n, k: n + F.octet_length(k) + 100).alias("bytes")), "term-shards")

@@ -1,29 +1,17 @@
-"""Written intermediate tables, and the exact cut of an ordered stream at a budget."""
+"""Tables by name, and the exact cut of an ordered stream at a budget."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nestflow.config import new_run_folder
+from nestflow.sources.written import save
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def save(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared folder and read it back.
-
-    Cuts the lineage, survives lost executors, and tells the planner the true size, so that it
-    broadcasts the table in later joins only if it is small.
-    """
-    spark = df.sparkSession
-    path = new_run_folder(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def cut_at_budget(items: DataFrame, budgets: DataFrame) -> DataFrame:
     """Where the prefix of each group's ordered items reaches the group's budget.
 
