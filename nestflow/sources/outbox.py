@@ -68,8 +68,12 @@ class KafkaTopic:
 
 
 def write_to_kafka(messages: DataFrame, topic: str, bootstrap_servers: str, options: dict | None = None) -> None:
-    """Publish ``(key, value)`` rows to a Kafka topic with the Spark Kafka connector."""
-    writer = (messages.select(F.col("key").cast("string"), F.col("value").cast("string"))
+    """Publish ``(key, value)`` rows, with ``part`` and ``parts`` if they have them, with the Spark Kafka connector."""
+    columns = [F.col("key").cast("string"), F.col("value").cast("string")]
+    if "parts" in messages.columns:          # parts of large messages travel with their number
+        columns.append(F.array(*[F.struct(F.lit(c).alias("key"), F.encode(F.col(c).cast("string"), "UTF-8").alias("value"))
+                                 for c in ("part", "parts")]).alias("headers"))
+    writer = (messages.select(*columns)
               .write.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("topic", topic))

@@ -21,6 +21,8 @@ class Recorder:
 
 
 class FakeMessages:
+    columns = ["key", "value"]
+
     def __init__(self, writer):
         self.writer = writer
 
