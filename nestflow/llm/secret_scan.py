@@ -25,6 +25,7 @@ FORMATS = (
 )
 CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
+PIECE = 100          # characters by which long strings are cut before the window slides
 LETTERS = "^(?:[A-Z]?[a-z]+|[A-Z]+)$"
 # Character class, the pattern of its strings, and the entropy in bits from which a window looks random:
 # about 98% of the class's random strings of WINDOW characters reach it. The first class that fits counts.
@@ -52,7 +53,11 @@ MASK = "[SECRET]"
 
 
 def highest_entropy(text: Column, window: int = WINDOW) -> Column:
-    """The highest Shannon entropy, in bits per character, of any window of the string."""
+    """The highest Shannon entropy, in bits per character, of any window of the string.
+
+    Long strings are cut into pieces that overlap by a window less one character, so every window lies whole in
+    one piece and the time grows with the string's length. A string shorter than the window counts as one window.
+    """
     def weight(n: Column) -> Column:
         return F.when(n > 0, n * F.log2(n)).otherwise(F.lit(0.0))
 
@@ -75,8 +80,15 @@ def highest_entropy(text: Column, window: int = WINDOW) -> Column:
         return slide
 
     start = F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("most"))
-    return bind(text, lambda t: F.when(F.length(t) > 0, F.aggregate(
-        F.sequence(F.lit(1), F.length(t)), start, step(t), lambda s: s["most"])).otherwise(F.lit(0.0)))
+
+    def highest(t: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(1), F.length(t)), start, step(t), lambda s: s["most"])
+
+    def pieces(t: Column) -> Column:
+        overlapping = F.regexp_extract_all(t, F.lit(f"(?s)(?=(.{{1,{PIECE + window - 1}}})).{{1,{PIECE}}}"), F.lit(1))
+        return F.filter(overlapping, lambda piece, i: (i == 0) | (F.length(piece) >= window))
+
+    return bind(text, lambda t: F.coalesce(F.array_max(F.transform(pieces(t), highest)), F.lit(0.0)))
 
 
 def reads_like_words(text: Column) -> Column:
