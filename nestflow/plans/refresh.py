@@ -229,8 +229,9 @@ class RefreshJob:
         Which cycle reads which commit depends only on the saved cursors and the versions present,
         so each feed's cycle sequence is computed from its distinct versions (one pandas group per
         feed, its size the number of commits, not rows). Change rows then map to cycles with one
-        join, and all messages are staged in one write. Then cycle after cycle is published under its own
-        batch id and its cursors are saved, so a restart goes on after the last finished cycle.
+        join, and all messages are built in one write. The outbox takes this write itself, with a batch id per cycle, before
+        the cursors of all cycles are saved. Any other sink gets cycle after cycle, each followed by its
+        cursors, so a restart goes on after the last finished one.
         Returns the ``(cycle, key, value)`` published. A feed that cannot be read keeps its cursor and is noted in
         the audit table.
         """
@@ -263,18 +264,27 @@ class RefreshJob:
         keys = cycle_keys.select("account_id").distinct().checkpoint()
         keys = bounded_broadcast(keys, known_small=fits(keys))
         messages = profile_messages(self.tables, keys, self.dimensions())
-        staged = Outbox(self.spark, new_run_folder(self.spark, "staged-messages"), self.topic)
-        staged.write(cycle_keys.join(messages, cycle_keys["account_id"] == messages["key"])
-                     .select((F.col("cycle") + F.lit(top)).alias("batch_id"), "key", "value"),
-                     None, range(top + 1, top + total + 1))
+        positions = {}
         for cycle in range(1, total + 1):
-            (self.sink or self.outbox).write(staged.batch(top + cycle).select("key", "value"), top + cycle)
-            if stop_after_cycle == cycle:
-                raise StopAfterPublish(f"stopped after publishing batch {top + cycle}")
             position = position | {s: moves[cycle, s] for s in self.sources if (cycle, s) in moves}
-            self.cursor_log.append({top + cycle: position})
-        published = self.outbox if self.sink is None else staged
-        return (published.read().where(F.col("batch_id") > F.lit(top))
+            positions[top + cycle] = position
+        # The outbox takes all cycles in one write; for another sink they are staged, then sent one by one.
+        built = self.outbox if self.sink is None else Outbox(self.spark, new_run_folder(self.spark, "staged-messages"), self.topic)
+        built.write(cycle_keys.join(messages, cycle_keys["account_id"] == messages["key"])
+                    .select((F.col("cycle") + F.lit(top)).alias("batch_id"), "key", "value"),
+                    None, range(top + 1, top + total + 1))
+        if self.sink is None:
+            saved = {b: p for b, p in positions.items() if stop_after_cycle is None or b < top + stop_after_cycle}
+            self.cursor_log.append(saved)
+            if len(saved) < total:
+                raise StopAfterPublish(f"stopped before the cursors of batch {top + stop_after_cycle}")
+        else:
+            for batch_id, position in positions.items():
+                self.sink.write(built.batch(batch_id).select("key", "value"), batch_id)
+                if stop_after_cycle == batch_id - top:
+                    raise StopAfterPublish(f"stopped after publishing batch {batch_id}")
+                self.cursor_log.append({batch_id: position})
+        return (built.read().where(F.col("batch_id") > F.lit(top))
                 .select((F.col("batch_id") - F.lit(top)).alias("cycle"), "key", "value"))
 
     def run_until_head(self, stop_after_cycle: int | None = None) -> int:

@@ -77,7 +77,7 @@ def register_tables(spark: SparkSession, root: str, names=REGISTERED_TABLES, fmt
     status = spark.createDataFrame(attached, "table_name string, attached boolean")
     if not counted:
         return status.withColumn("row_count", F.lit(None).cast("bigint"))
-    counts = _union_all(counted).groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
+    counts = union_all(counted).groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
     # an attached but empty table has no rows in the union and still counts 0
     return (status.join(counts, "table_name", "left")
             .select("table_name", "attached",
@@ -85,7 +85,7 @@ def register_tables(spark: SparkSession, root: str, names=REGISTERED_TABLES, fmt
                     .cast("bigint").alias("row_count")))
 
 
-def _union_all(frames):
+def union_all(frames):
     out = frames[0]
     for df in frames[1:]:
         out = out.unionByName(df)

@@ -1,8 +1,14 @@
 """Plan shape: pushdown, pruning, no row-at-a-time Python and no row-multiplying operators."""
 
-from nestflow.plans.profile import build_profiles, messages_of
+import os
+import re
+
+import pytest
+
+from nestflow.plans.profile import build_profiles, messages_of, profile_messages
 from nestflow.plans.refresh import RefreshJob
 from nestflow.sources.change_log import in_ranges
+from nestflow.sources.clustered_tables import cluster_tables
 from nestflow.sources.tables import TableSet
 
 
@@ -36,6 +42,21 @@ def test_refresh_scopes_every_table_to_the_changed_keys(spark, data_dir, scratch
     tables = TableSet(spark, f"{data_dir}/sf0.001")
     job = RefreshJob(spark, tables, scratch, tables.path("feed_cursor"))
     plan = job.plan()
-    from nestflow.plans.profile import profile_messages
     text = plan_text(profile_messages(tables, plan.keys, job.dimensions()))
     assert text.count("LeftSemi") >= 7
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_clustered_tables_give_the_same_profiles_without_a_shuffle(spark, data_dir, scratch, folder):
+    tables = TableSet(spark, f"{data_dir}/{folder}")
+    stored = cluster_tables(tables, scratch, f"clustered_{os.path.basename(scratch).replace('-', '_')}", 4)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")          # as for large tables
+    try:
+        messages = profile_messages(stored)
+        shuffled = [re.findall(r"Exchange hashpartitioning\((.*), \d+\)", re.sub(r"#\d+", "", plan_text(m)))
+                    for m in (profile_messages(tables), messages)]
+        assert "accountId" in shuffled[0] and all(c.startswith("id, name") for c in shuffled[1])     # only lookups
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sorted(messages.collect()) == sorted(profile_messages(tables).collect())
