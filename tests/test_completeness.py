@@ -7,7 +7,7 @@ import pytest
 
 from nestflow.config import POLLED_SOURCES, new_run_folder
 from nestflow.operators import quality
-from nestflow.plans import delivery, profile, refresh
+from nestflow.plans import changes, delivery, profile, refresh
 from nestflow.sources.outbox import Outbox
 from nestflow.sources.tables import TableSet
 from tests.helpers import change_row, write_tables
@@ -100,3 +100,11 @@ def test_branch_sizes_are_those_in_the_message(spark, data_dir):
         sizes = {name: len(json.dumps(array, ensure_ascii=False, separators=(",", ":")).encode()) for name, array in messages[row.key].items()}
         assert tuple(row)[2:7] == tuple(sizes.values()) and row.message_bytes == sum(sizes.values()) + 107
         assert row.largest == max(sizes, key=sizes.get)
+
+
+def test_no_changed_keys_give_an_empty_typed_lookup(spark, scratch):
+    filled = {"tags": [("t1", "Remote", None, "insert")], "user_tag": [("a1", "t1")], "account": [("a1", "active", "insert")]}
+    change = change_row("user_tag", 1, account_id="a1")
+    some, none = (changes.dimension_prune(spark, write_tables(spark, f"{scratch}/{name}", filled | {"change_feed": feed}))
+                  for name, feed in (("some", [change]), ("none", [])))
+    assert some.count() == 1 and none.count() == 0 and none.schema == some.schema
