@@ -231,7 +231,7 @@ class RefreshJob:
         feed, its size the number of commits, not rows). Change rows then map to cycles with one
         join, and all messages are built in one write. The outbox takes this write itself, with a batch id per cycle, before
         the cursors of all cycles are saved. Any other sink gets cycle after cycle, each followed by its
-        cursors, so a restart goes on after the last finished one.
+        cursors, so a restart goes on after the last finished one. Every finished cycle has its rows in the audit table.
         Returns the ``(cycle, key, value)`` published. A feed that cannot be read keeps its cursor and is noted in
         the audit table.
         """
@@ -250,43 +250,63 @@ class RefreshJob:
         # one position per feed and cycle; idle and finished feeds stay where they are
         moves = {(r["cycle"], r["source"]): r["cursor"] for r in steps.where(F.col("version").isNull()).collect()}
         total = max((cycle for cycle, _ in moves), default=0)
-        if failed:
-            self.write_audit([(top + 1, s, cursors[s], cursors[s], 0, 0, 0, 0, False) for s in sorted(failed)])
         position = cursors | idle
         if not total:
+            if failed:
+                self.write_audit([(top + 1, s, cursors[s], cursors[s], 0, 0, 0, 0, False) for s in sorted(failed)])
             if position != cursors:
                 self.cursor_log.append({top + 1: position})
             return self.spark.createDataFrame([], "cycle bigint, key string, value string")
-        read = steps.where(F.col("version").isNotNull()).select("source", F.col("version").alias("_commit_version"), "cycle")
+        stopped = stop_after_cycle is not None and stop_after_cycle <= total
+        if stopped:
+            total = stop_after_cycle
+        read = (steps.where(F.col("version").isNotNull() & (F.col("cycle") <= total))
+                .select("source", F.col("version").alias("_commit_version"), "cycle"))
         read = bounded_broadcast(read, known_small=fits(read))
-        cycle_keys = (touched.where(F.col("account_id").isNotNull()).join(read, ["source", "_commit_version"])
-                      .select("cycle", "account_id").distinct().checkpoint())
-        keys = cycle_keys.select("account_id").distinct().checkpoint()
+        changed = (touched.join(read, ["source", "_commit_version"]).groupBy("source", "cycle", "account_id")
+                   .agg(F.sum("rows").alias("rows")).checkpoint())
+        cycle_keys = (changed.where(F.col("account_id").isNotNull()).groupBy("account_id")
+                      .agg(F.collect_set(F.col("cycle") + F.lit(top)).alias("batches")).checkpoint())
+        keys = cycle_keys.select("account_id")
         keys = bounded_broadcast(keys, known_small=fits(keys))
         messages = profile_messages(self.tables, keys, self.dimensions())
-        positions = {}
+        positions, audits, figures = {}, {}, self.cycle_figures(changed)
         for cycle in range(1, total + 1):
-            position = position | {s: moves[cycle, s] for s in self.sources if (cycle, s) in moves}
+            before, position = position if cycle > 1 else cursors, position | {s: moves[cycle, s] for s in self.sources if (cycle, s) in moves}
             positions[top + cycle] = position
+            audits[top + cycle] = [(top + cycle, s, before[s], position[s], *figures.get((cycle, s), (0, 0, 0, 0)), s not in failed)
+                                   for s in self.sources]
         # The outbox takes all cycles in one write; for another sink they are staged, then sent one by one.
         built = self.outbox if self.sink is None else Outbox(self.spark, new_run_folder(self.spark, "staged-messages"), self.topic)
-        built.write(cycle_keys.join(messages, cycle_keys["account_id"] == messages["key"])
-                    .select((F.col("cycle") + F.lit(top)).alias("batch_id"), "key", "value"),
+        # A message is built and moved once, and repeated for its cycles only where it is written.
+        built.write(messages.join(cycle_keys, messages["key"] == cycle_keys["account_id"])
+                    .select(F.explode("batches").alias("batch_id"), "key", "value"),
                     None, range(top + 1, top + total + 1))
         if self.sink is None:
-            saved = {b: p for b, p in positions.items() if stop_after_cycle is None or b < top + stop_after_cycle}
+            saved = {b: p for b, p in positions.items() if not stopped or b < top + total}
             self.cursor_log.append(saved)
-            if len(saved) < total:
-                raise StopAfterPublish(f"stopped before the cursors of batch {top + stop_after_cycle}")
+            if saved:
+                self.write_audit([row for b in saved for row in audits[b]])
+            if stopped:
+                raise StopAfterPublish(f"stopped before the cursors of batch {top + total}")
         else:
             for batch_id, position in positions.items():
                 self.sink.write(built.batch(batch_id).select("key", "value"), batch_id)
-                if stop_after_cycle == batch_id - top:
+                if stopped and batch_id == top + total:
                     raise StopAfterPublish(f"stopped after publishing batch {batch_id}")
                 self.cursor_log.append({batch_id: position})
+                self.write_audit(audits[batch_id])
         return (built.read().where(F.col("batch_id") > F.lit(top))
                 .select((F.col("batch_id") - F.lit(top)).alias("cycle"), "key", "value"))
 
+    def cycle_figures(self, changed: DataFrame) -> dict:
+        """Change rows, those without a key, distinct keys and publishable keys, by cycle and feed."""
+        accounts = self.tables["account"].select(F.col("id").alias("account_id")).distinct().withColumn("exists", F.lit(True))
+        rows = changed.join(accounts, "account_id", "left").groupBy("cycle", "source").agg(
+            F.sum("rows").alias("rows"), F.sum(F.when(F.col("account_id").isNull(), F.col("rows")).otherwise(0)).alias("null_keys"),
+            F.count("account_id").alias("keys"), F.count("exists").alias("published")).collect()
+        return {(r["cycle"], r["source"]): (r["rows"], r["null_keys"], r["keys"], r["published"]) for r in rows}
+
     def run_until_head(self, stop_after_cycle: int | None = None) -> int:
         """Repeat single cycles until every feed's cursor reaches its head; returns cycles run."""
         n = 0

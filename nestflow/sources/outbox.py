@@ -32,8 +32,7 @@ class Outbox:
         in one write; ``batches`` then names all batches to replace, those without messages included.
         """
         if batch_id is None:
-            # several batches: tasks hold few batches each, so they write few files, and a large batch is split
-            out = messages.hint("rebalance", "batch_id")
+            out = messages          # each task writes a file to every batch it has rows of; nothing is moved for that
         else:
             out = messages.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
             batches = range(int(batch_id), int(batch_id) + 1)
@@ -42,7 +41,7 @@ class Outbox:
             text = F.lit(None).cast("string")
             rows = rows.unionByName(self.spark.range(batches.start, batches.stop, numPartitions=1).select(
                 text.alias("topic"), text.alias("key"), text.alias("value"), F.col("id").alias("batch_id")))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
          .partitionBy("batch_id").parquet(self.folder))
 
     def read(self) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from nestflow.config import POLLED_SOURCES, new_run_folder
 from nestflow.plans import cursors, delivery, profile, refresh
 from nestflow.sources.document_store import DocumentStore
-from nestflow.sources.outbox import KafkaTopic
+from nestflow.sources.outbox import KafkaTopic, Outbox
 from nestflow.sources.tables import TableSet, register_tables
 from nestflow.streaming.jobs import refresh_convergence_check
 from tests.helpers import change_row, land_changes, write_tables
@@ -212,3 +212,13 @@ def test_tables_are_registered_and_cursors_committed(spark, scratch):
     assert spark.table("t_account").count() == 10
     saved = {r["source"]: r["version"] for r in cursors.checkpoint_commit(spark, scratch).collect()}
     assert saved == {s: 3 if s == "individual" else 0 for s in POLLED_SOURCES}
+
+
+def test_messages_of_many_batches_are_written_without_moving_them(spark, scratch):
+    messages = spark.range(40, numPartitions=2).select((F.col("id") % 4).alias("batch_id"), F.col("id").cast("string").alias("key"),
+                                                       F.lit("{}").alias("value"))
+    box = Outbox(spark, f"{scratch}/outbox")
+    box.write(messages, None, range(0, 5))
+    assert {r.batch_id: r["count"] for r in box.read().groupBy("batch_id").count().collect()} == dict.fromkeys(range(4), 10)
+    files = spark.read.parquet(box.folder).where("key is not null").select("batch_id", F.input_file_name()).distinct()
+    assert files.count() == 8          # one for each task and batch
