@@ -181,3 +181,27 @@ def test_missing_cursor_table_starts_from_the_configured_version(spark, scratch)
     plan, published = job.run_cycle()
     assert plan.cursors == {"individual": 4} and plan.cursor_after == {"individual": 7}
     assert sorted(r.key for r in job.cycle_messages(plan.batch_id).collect()) == ["a5", "a6", "a7"]
+
+
+def run_one_by_one(job):
+    while True:
+        plan = job.plan()
+        if not plan.moved and not plan.has_keys:
+            return
+        job.run_cycle(plan=plan)
+
+
+def test_a_job_far_behind_builds_profiles_twice_and_leaves_what_single_cycles_leave(spark, data_dir, scratch, monkeypatch):
+    from nestflow.plans import refresh
+    built = []
+    build = refresh.profile_messages
+    monkeypatch.setattr(refresh, "profile_messages", lambda *args: built.append(1) or build(*args))
+    folder = f"{data_dir}/sf0.001"
+    single, job = job_for(spark, folder, scratch + "/single", batch_size=4), job_for(spark, folder, scratch + "/all", batch_size=4)
+    run_one_by_one(single)
+    cycles, built[:] = len(built), []
+    assert job.run_until_head() == cycles > 2 == len(built)
+    for left in (lambda j: j.outbox.read(), lambda j: j.cursor_log.history().drop("committed_at"),
+                 lambda j: spark.read.parquet(j.audit_folder)):
+        expected, found = ({tuple(r) for r in left(j).collect()} for j in (single, job))
+        assert expected == found and found
