@@ -222,3 +222,13 @@ def test_messages_of_many_batches_are_written_without_moving_them(spark, scratch
     assert {r.batch_id: r["count"] for r in box.read().groupBy("batch_id").count().collect()} == dict.fromkeys(range(4), 10)
     files = spark.read.parquet(box.folder).where("key is not null").select("batch_id", F.input_file_name()).distinct()
     assert files.count() == 8          # one for each task and batch
+
+
+def test_a_service_far_behind_builds_profiles_twice_before_it_waits(spark, scratch, monkeypatch):
+    built, build = [], refresh.profile_messages
+    monkeypatch.setattr(refresh, "profile_messages", lambda *args: built.append(1) or build(*args))
+    write_tables(spark, scratch, {"account": ACCOUNTS})
+    land_changes(f"{scratch}/individual_changes", "early", commits(9))
+    job = job_over(spark, scratch, sources=("individual",), feed_tables={"individual": f"{scratch}/individual_changes"})
+    assert job.serve(lambda: False) == 3 and len(built) == 2
+    assert {(r.batch_id, r.key) for r in job.outbox.read().collect()} == {((v + 2) // 3, f"a{v}") for v in range(1, 10)}
