@@ -191,17 +191,19 @@ def run_one_by_one(job):
         job.run_cycle(plan=plan)
 
 
-def test_a_job_far_behind_builds_profiles_twice_and_leaves_what_single_cycles_leave(spark, data_dir, scratch, monkeypatch):
+def test_a_job_far_behind_builds_profiles_twice_and_leaves_what_single_cycles_leave(spark, scratch, monkeypatch):
     from nestflow.plans import refresh
-    built = []
-    build = refresh.profile_messages
+    built, build = [], refresh.profile_messages
     monkeypatch.setattr(refresh, "profile_messages", lambda *args: built.append(1) or build(*args))
-    folder = f"{data_dir}/sf0.001"
-    single, job = job_for(spark, folder, scratch + "/single", batch_size=4), job_for(spark, folder, scratch + "/all", batch_size=4)
+    feed = [change_row("individual", v, accountId=a) for v in (1, 2, 3, 8, 9) for a in ("a1", "a1", f"a{v}", None)]
+    feed += [change_row("user_tag", v, account_id=a) for v in (2, 4, 5) for a in ("a2", "no account")]
+    folder = write_tables(spark, scratch + "/t", {"account": [(f"a{i}", "active", "insert") for i in range(1, 10)], "change_feed": feed})
+    single, job = job_for(spark, folder, scratch + "/single"), job_for(spark, folder, scratch + "/all")
     run_one_by_one(single)
-    cycles, built[:] = len(built), []
-    assert job.run_until_head() == cycles > 2 == len(built)
+    batches = single.cursor_log.read(single.sources)[1]
+    built.clear()
+    assert job.run_until_head() == batches > 2 == len(built)
     for left in (lambda j: j.outbox.read(), lambda j: j.cursor_log.history().drop("committed_at"),
                  lambda j: spark.read.parquet(j.audit_folder)):
-        expected, found = ({tuple(r) for r in left(j).collect()} for j in (single, job))
+        expected, found = (sorted(map(repr, left(j).collect())) for j in (single, job))
         assert expected == found and found
