@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from nestflow.config import POLLED_SOURCES, new_run_folder
 from nestflow.plans import cursors, delivery, profile, refresh
+from nestflow.sources import document_store
 from nestflow.sources.document_store import DocumentStore
 from nestflow.sources.outbox import KafkaTopic, Outbox
 from nestflow.sources.tables import TableSet, register_tables
@@ -170,6 +171,20 @@ def test_a_heavy_bucket_is_written_by_several_tasks(spark, scratch):
     assert {(r.batch_id, r["count"]) for r in store.read().groupBy("batch_id").count().collect()} == {(0, 39_995), (1, 5)}
 
 
+def test_a_small_merge_does_not_shuffle_the_documents_that_stay(spark, scratch, monkeypatch):
+    store = DocumentStore(spark, f"{scratch}/documents", buckets=1)
+    rows = spark.range(2_000).select(F.col("id").cast("string").alias("key"), F.sha2(F.col("id").cast("string"), 256).alias("value"))
+    store.load(rows, 0)
+    moved = []
+    write = store._write
+    store._write = lambda messages, *rest: (moved.append(messages.count()), write(messages, *rest))
+    for batch, files in ((1, 4), (2, 4), (3, 0)):                # the last merge finds too many files to a bucket
+        monkeypatch.setattr(document_store, "BUCKET_FILES", files)
+        store.merge(rows.limit(5).withColumn("value", F.lit(f"new {batch}")), batch)
+    assert moved == [5, 5, 2_000]
+    assert {(r.batch_id, r["count"]) for r in store.read().groupBy("batch_id").count().collect()} == {(0, 1_995), (3, 5)}
+
+
 def test_lookup_changes_filter_the_child_tables_first(spark, data_dir):
     tables = TableSet(spark, f"{data_dir}/sf0.001")
     ids = F.broadcast(spark.createDataFrame([("x",)], "id string"))
