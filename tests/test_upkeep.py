@@ -111,6 +111,14 @@ def test_a_failed_load_can_be_repeated(spark, scratch):
     assert {r.key: r.value for r in store.read().collect()} == {"b": "2", "c": "3"}
 
 
+def test_the_last_messages_are_found_once_for_all_tables(spark, scratch, monkeypatch):
+    sent = messages(spark, {"a": '{"tags":[{"id":"t"}]}'}).withColumn("batch_id", F.lit(0))
+    saved = []
+    monkeypatch.setattr(consumer, "save", lambda rows, name: saved.append(name) or spark.createDataFrame(rows.collect(), rows.schema))
+    flat = consumer.flat_tables(sent, f"{scratch}/flat")
+    assert saved == ["latest-messages"] and [(r.account_id, r.id) for r in flat["tags"].collect()] == [("a", "t")]
+
+
 def test_messages_become_tables_again(spark, scratch, data_dir):
     root = f"{data_dir}/odd"
     tables = TableSet(spark, root)
