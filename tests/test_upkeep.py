@@ -97,6 +97,15 @@ def test_a_repair_sends_only_what_drifted_and_then_nothing(spark, scratch):
     assert everything.count() == 300 and store.read().isEmpty()
 
 
+def test_a_repair_compares_stored_documents_by_digest(spark, scratch):
+    store = DocumentStore(spark, f"{scratch}/documents", buckets=4)
+    store.load(messages(spark, {"a": "1", "b": "2"}), 0)
+    missing = repair.missing_messages(store, messages(spark, {"a": "1", "b": "3"}))
+    plan = missing._jdf.queryExecution().optimizedPlan().toString()
+    assert "AS old" in plan and all("sha2(" in line for line in plan.splitlines() if "AS old" in line)      # no stored text is moved
+    assert [tuple(r) for r in missing.collect()] == [("b", "update", "3")]
+
+
 def test_a_failed_load_can_be_repeated(spark, scratch):
     store = DocumentStore(spark, f"{scratch}/documents", buckets=4)
     broken = messages(spark, {"a": "1"}).withColumn("value", F.expr("raise_error('made-up failure')").cast("string"))
