@@ -3,6 +3,7 @@
 Accounts, names, change rows and bucket paths are made up for the tests; nothing is contacted.
 """
 
+import os
 import random
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from nestflow.operators.capture import latest_images
 from nestflow.plans import changes, consumer, delivery, history, people, profile, repair
 from nestflow.sources.change_log import record_delta_changes
+from nestflow.sources import document_store
 from nestflow.sources.document_store import DocumentStore
 from nestflow.sources.outbox import Outbox
 from nestflow.sources.tables import TableSet
@@ -120,6 +122,27 @@ def test_a_failed_load_can_be_repeated(spark, scratch):
     assert {r.key: r.value for r in store.read().collect()} == {"b": "2", "c": "3"}
 
 
+def test_small_upserts_leave_the_documents_in_place(spark, scratch, monkeypatch):
+    monkeypatch.setattr(document_store, "RECENT_BATCHES", 3)
+    store = DocumentStore(spark, f"{scratch}/documents", buckets=4)
+    store.load(messages(spark, {"a": "1", "b": "2"}), 0)
+
+    def files():
+        return {f for _, _, names in os.walk(store.rows) for f in names if f.startswith("part-")}
+
+    first = files()
+    store.upsert(messages(spark, {"a": "3", "c": "4"}), 1)
+    store.upsert(messages(spark, {"b": None, "c": "5"}), 2)
+    store.upsert(messages(spark, {"b": None, "c": "5"}), 2)              # repeated after a stop
+    assert files() == first and {r.key: (r.value, r.batch_id) for r in store.read().collect()} == {"a": ("3", 1), "c": ("5", 2)}
+    store.upsert(messages(spark, {"b": "6"}), 3)
+    assert files() != first and store.recent().isEmpty()
+    store.upsert(messages(spark, {"b": "7"}), 3)                         # repeated after the merge
+    store.upsert(messages(spark, {"a": None}), 4)
+    store.merge(messages(spark, {"c": "8"}), 5)
+    assert {r.key: (r.value, r.batch_id) for r in store.read().collect()} == {"b": ("7", 3), "c": ("8", 5)}
+
+
 def test_the_last_messages_are_found_once_for_all_tables(spark, scratch, monkeypatch):
     sent = messages(spark, {"a": '{"tags":[{"id":"t"}]}'}).withColumn("batch_id", F.lit(0))
     saved = []
