@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -167,22 +170,24 @@ LOOKUP_FIELDS = (
 
 
 def shown_lookup_ids(tables, broadcast, keys: DataFrame | None = None) -> DataFrame:
-    """Distinct ``(lookup, id, account_id)``: which lookup ids each account's document shows."""
-    parts = []
-    for name, ref, kind in LOOKUP_FIELDS:
-        b = branch(name)
-        rows = branch_rows(tables, b, keys, broadcast)
-        col = ref.replace(".", "__")
-        parts.append(rows.select(F.lit(kind).alias("lookup"), F.col(col).alias("id"),
-                                 F.col(f"base__{b.owner_key}").alias("account_id"))
-                     .where(F.col("id").isNotNull()))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    """Distinct ``(lookup, id, account_id)``: which lookup ids each account's document shows.
+
+    Each branch is read once for all of its ids, and only with the attachments that decide which ids show.
+    """
     # owners of branch rows are only shown when the account exists
-    accounts = tables["account"].select(F.col("id").alias("_acc"))
-    out = out.join(accounts, out["account_id"] == accounts["_acc"], "left_semi")
-    return out.distinct()
+    accounts = tables["account"].select(F.col("id").alias("account_id"))
+    parts = []
+    for name in dict.fromkeys(name for name, _, _ in LOOKUP_FIELDS):
+        fields = [(ref.split("."), kind) for own, ref, kind in LOOKUP_FIELDS if own == name]
+        b, shown = branch(name), {alias for (alias, _), _ in fields}
+        columns = {b.owner_key, *(column for (alias, column), _ in fields if alias == "base")}
+        attach = tuple(replace(a, columns=(a.key,)) for a in b.attach if a.alias in shown)
+        columns |= {a.ref.split(".")[1] for a in attach}
+        rows = branch_rows(tables, replace(b, columns=tuple(sorted(columns)), attach=attach), keys, broadcast)
+        ids = F.array(*(F.struct(F.lit(kind).alias("lookup"), F.col("__".join(ref)).alias("id")) for ref, kind in fields))
+        parts.append(rows.withColumnRenamed(f"base__{b.owner_key}", "account_id").join(accounts, "account_id", "left_semi")
+                     .select(F.inline(ids), "account_id").where(F.col("id").isNotNull()))
+    return reduce(DataFrame.unionByName, parts).distinct()
 
 
 def lookup_reverse_index(spark: SparkSession, root: str) -> DataFrame:

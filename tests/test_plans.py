@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from nestflow.plans.profile import build_profiles, messages_of, profile_messages
+from nestflow.plans.profile import build_profiles, lookup_reverse_index, messages_of, profile_messages
 from nestflow.plans.refresh import RefreshJob
 from nestflow.sources.change_log import in_ranges
 from nestflow.sources.clustered_tables import cluster_tables
@@ -30,6 +30,11 @@ def test_scans_read_only_the_columns_they_need(spark, data_dir):
     assert "struct<account_id:string,tag_id:string>" in plan
 
 
+def test_the_reverse_index_reads_no_lookup_names(spark, data_dir):
+    files = lookup_reverse_index(spark, f"{data_dir}/sf0.001").inputFiles()
+    assert files and not any("lookups" in f for f in files)
+
+
 def test_change_range_is_pushed_to_the_scan(spark, data_dir):
     tables = TableSet(spark, f"{data_dir}/sf0.001")
     df = tables["change_feed"].where(in_ranges({"individual": (4, 6), "user_tag": (7, 9)})).select("source")
