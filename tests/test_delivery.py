@@ -3,6 +3,7 @@
 Accounts, change rows, broker addresses and bucket paths are made up for the tests; nothing is contacted.
 """
 
+import hashlib
 import os
 
 import pytest
@@ -211,6 +212,13 @@ def test_published_and_stored_messages_are_those_of_the_profiles(spark, data_dir
     assert {(r.key, r.state) for r in refresh_convergence_check(spark, root).collect()} == {(key, "missing") for key in never_changed}
 
 
+def test_last_messages_can_be_had_as_digests(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    texts, digests = (refresh.latest_message_per_key(spark, root, digests=d).collect() for d in (False, True))
+    want = {r.key: (r.last_cycle, hashlib.sha256(r.value.encode()).hexdigest()) for r in texts}
+    assert want and {r.key: (r.last_cycle, r.value) for r in digests} == want
+
+
 @pytest.mark.parametrize("name, job", [("tags", profile.nest_tags), ("individual_course_or_training", profile.nest_courses),
                                        ("individual_education", profile.nest_education), ("individual_experience", profile.nest_experience)])
 def test_single_branches_equal_those_of_the_whole_profile(spark, data_dir, name, job):
