@@ -46,6 +46,13 @@ def test_profile_parts_join_to_the_whole_messages(spark, data_dir):
     assert parts.where("octet_length(value) > 4096").isEmpty() and parts.where("parts > 1").count() > 0
 
 
+def test_only_messages_in_several_parts_are_put_together(spark, data_dir, monkeypatch):
+    joined = []
+    monkeypatch.setattr(delivery, "join_parts", lambda parts: joined.append(parts) or join_parts(parts))
+    delivery.split_large_messages(spark, f"{data_dir}/sf0.001")
+    assert joined[0].count() > 0 and joined[0].where("parts = 1").isEmpty()
+
+
 def at(hour):
     return dt.datetime(2026, 10, 1, hour, tzinfo=dt.timezone.utc)
 
